@@ -104,14 +104,16 @@ def interval_join(points: DataFrame, intervals: DataFrame, point_keys: Sequence[
 def asof_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
               left_sec: str, right_sec: str, right_order: str, slack: int = 0,
               tolerance: int | None = None, how: str = "left",
-              bucket_seconds: int = 3600) -> DataFrame:
+              bucket_seconds: int = 3600, ties: str = "all") -> DataFrame:
     """Each left row with the latest right row of its key where ``-slack <= left - right < tolerance``.
 
     Latest is by ``right_order`` (full precision), not nearest: a right row up
     to ``slack`` seconds after the left row beats an earlier exact match.
-    ``tolerance=None`` looks back without limit.  Every right row that shares
-    the winning order value is returned (ties all win).  Column names of the
-    two sides must be disjoint; ``how`` is 'left' or 'inner'.
+    ``tolerance=None`` looks back without limit.  With ``ties='all'`` every
+    right row that shares the winning order value is returned; with
+    ``ties='one'`` each left row gets exactly one winner (the greatest right
+    row among those tied).  Column names of the two sides must be disjoint;
+    ``how`` is 'left' or 'inner'.
 
     The winner is found without pairing rows: both sides are unioned, ordered by
     time inside ``(key, time bucket)`` and a running maximum carries the latest
@@ -121,32 +123,43 @@ def asof_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
+    if ties not in ("all", "one"):
+        raise ValueError(f"unsupported ties {ties!r}")
     w = bucket_seconds
     if tolerance is not None:
         w = max(w, slack + tolerance)
     k = [f"__k{i}" for i in range(len(left_keys))]
     lcols = left.columns
+    l_type = left.select(F.struct(*lcols)).schema[0].dataType
 
     r = right.where(F.col(right_sec).isNotNull() & F.col(right_order).isNotNull())
     for rk in right_keys:
         r = r.where(F.col(rk).isNotNull())
-    r_sel = [F.col(rk).alias(kk) for rk, kk in zip(right_keys, k)]
-    r_events = r.select(*r_sel, F.col(right_sec).alias("__s"), F.col(right_order).alias("__o"))
+    # The carried value: the order alone (winners found again by a join), or
+    # the order with its whole right row.
+    if ties == "all":
+        carried = F.col(right_order)
+    else:
+        carried = F.struct(F.col(right_order).alias("o"), F.col(right_sec).alias("s"),
+                           F.struct(*right.columns).alias("r"))
+    r_events = r.select(*[F.col(rk).alias(kk) for rk, kk in zip(right_keys, k)],
+                        F.col(right_sec).alias("__s"), carried.alias("__o"))
+    o_type = r_events.schema["__o"].dataType
     if tolerance is None:
         r_events = r_events.withColumn(_B, _floor_div(F.col("__s"), w))
     else:
         # A right row at t is a candidate for left sort positions [t, t + slack + tolerance).
         r_events = r_events.withColumn(_B, F.explode(F.sequence(
             _floor_div(F.col("__s"), w), _floor_div(F.col("__s") + F.lit(slack + tolerance - 1), w))))
-    r_events = r_events.select(*k, _B, "__s", F.lit(0).alias("__tag"), "__o",
-                               F.lit(None).cast(left.select(F.struct(*lcols)).schema[0].dataType).alias("__l"))
+    r_events = r_events.select(*k, _B, "__s", F.lit(0).alias("__tag"), "__o", F.lit(None).cast(l_type).alias("__l"))
 
     l_events = left.select(*[F.col(lk).alias(kk) for lk, kk in zip(left_keys, k)],
                            (F.col(left_sec) + F.lit(slack)).alias("__s"), F.struct(*lcols).alias("__l"))
     l_events = l_events.select(*k, _floor_div(F.col("__s"), w).alias(_B), "__s", F.lit(1).alias("__tag"),
-                               F.lit(None).cast("long").alias("__o"), "__l")
+                               F.lit(None).cast(o_type).alias("__o"), "__l")
 
-    win = (Window.partitionBy(*k, _B).orderBy("__s", "__tag", "__o")
+    order = "__o" if ties == "all" else F.col("__o").getField("o")
+    win = (Window.partitionBy(*k, _B).orderBy("__s", "__tag", order)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = (r_events.unionByName(l_events)
              .withColumn("__win", F.max("__o").over(win))
@@ -154,27 +167,36 @@ def asof_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right
              .drop("__tag", "__o"))
 
     if tolerance is None:
-        # Latest right order of each earlier bucket of the key, carried forward.
+        # Latest right row of each earlier bucket of the key, carried forward.
         per_bucket = r_events.groupBy(*k, _B).agg(F.max("__o").alias("__bo"), F.lit(1).alias("__tag"))
         asks = found.where(F.col("__win").isNull()).select(*k, _B).distinct() \
-            .select(*k, _B, F.lit(None).cast("long").alias("__bo"), F.lit(0).alias("__tag"))
+            .select(*k, _B, F.lit(None).cast(o_type).alias("__bo"), F.lit(0).alias("__tag"))
         bwin = (Window.partitionBy(*k).orderBy(_B, "__tag")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        carried = (per_bucket.unionByName(asks)
-                   .withColumn("__prev", F.max("__bo").over(bwin))
-                   .where(F.col("__tag") == 0)
-                   .select(*k, _B, "__prev"))
-        found = found.join(carried, [*k, _B], "left") \
+        prev = (per_bucket.unionByName(asks)
+                .withColumn("__prev", F.max("__bo").over(bwin))
+                .where(F.col("__tag") == 0)
+                .select(*k, _B, "__prev"))
+        found = found.join(prev, [*k, _B], "left") \
             .withColumn("__win", F.coalesce("__win", "__prev")).drop("__prev")
 
-    # Winner's whole second, from the right rows that carry that order value.
+    if ties == "one":
+        ok = F.col("__win").isNotNull()
+        if tolerance is not None:
+            # The winner is the latest candidate; if it is too old, no candidate exists.
+            ok = ok & (F.col("__win.s") > F.col("__s") - F.lit(slack + tolerance))
+        out = found.withColumn("__win", F.when(ok, F.col("__win")))
+        if how == "inner":
+            out = out.where(F.col("__win").isNotNull())
+        return out.select(*[F.col(f"__l.{c}").alias(c) for c in lcols],
+                          *[F.col(f"__win.r.{c}").alias(c) for c in right.columns])
+
     picked = found.select(*k, "__s", "__l", "__win")
-    rk_cols = [F.col(rk).alias(kk) for rk, kk in zip(right_keys, k)]
-    r_full = r.select(*rk_cols, F.col(right_order).alias("__win"), F.col(right_sec).alias("__ws"),
+    r_full = r.select(*[F.col(rk).alias(kk) for rk, kk in zip(right_keys, k)],
+                      F.col(right_order).alias("__win"), F.col(right_sec).alias("__ws"),
                       F.struct(*right.columns).alias("__r"))
     cond = [picked[kk] == r_full[kk] for kk in k] + [picked["__win"] == r_full["__win"]]
     if tolerance is not None:
-        # The winner is the latest candidate; if it is too old, no candidate exists.
         cond.append(r_full["__ws"] > picked["__s"] - F.lit(slack + tolerance))
     out = picked.join(r_full, cond, how)
     return out.select(*[F.col(f"__l.{c}").alias(c) for c in lcols],
