@@ -23,6 +23,7 @@ from playlog.session import fresh_folder
 BACKFILL_COLUMNS = ["day", "date", "rfgw_id", "ondemand_session_id", "date_down", "date_up", "bw_real_error"]
 # Number of hash buckets the outage table is split into by gateway.
 OUTAGE_BUCKETS = 16
+OUTAGE_SCHEMA = "rfgw_id string, date_down timestamp_ntz, date_up timestamp_ntz, bucket int"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -122,7 +123,7 @@ class OutageTable:
         cur = self._current()
         if cur is None:
             return self.spark.createDataFrame([], "rfgw_id string, date_down timestamp_ntz, date_up timestamp_ntz")
-        return self.spark.read.parquet(cur).select("rfgw_id", "date_down", "date_up")
+        return self.spark.read.schema(OUTAGE_SCHEMA).parquet(cur).select("rfgw_id", "date_down", "date_up")
 
     def process_day(self, snmp: DataFrame, day: str) -> None:
         traps = snmp.where(raw_day("date") == F.lit(day)).select(
@@ -139,7 +140,8 @@ class OutageTable:
         fresh = outage_intervals(stored.where(F.col("bucket").isin(touched))).withColumn(
             "bucket", self._bucket("rfgw_id"))
         cur = self._current()
-        kept = None if cur is None else self.spark.read.parquet(cur).where(~F.col("bucket").isin(touched))
+        kept = None if cur is None else self.spark.read.schema(OUTAGE_SCHEMA).parquet(cur).where(
+            ~F.col("bucket").isin(touched))
         new = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
         path = f"{self.root}/intervals/v={uuid.uuid4().hex[:12]}"
         new.write.mode("errorifexists").partitionBy("bucket").parquet(path)
