@@ -44,42 +44,25 @@ def band_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right
     Column names of the two sides must be disjoint.  ``how`` is 'inner' or
     'left'; a left row without a partner keeps null right columns.  Null keys
     and null times match nothing.
+
+    Each left row sits in one time bucket; each right row is copied into the
+    (at most two, with the default width) buckets of the left rows it can
+    match, so the join is an equi-join on (key, bucket) with the band as a
+    residual condition, and an outer join stays exact.
     """
     if upper <= lower:
         raise ValueError("empty band")
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
     w = bucket_seconds or (upper - lower)
-    # A right row at t falls in bucket floor(t / w); a left row at s needs the
-    # right times (s - upper, s - lower], which span the buckets listed here.
-    lo = _floor_div(F.col(left_sec) - F.lit(upper - 1), w)
-    hi = _floor_div(F.col(left_sec) - F.lit(lower), w)
-    lb = left.withColumn(_B, F.explode(F.sequence(lo, hi)))
-    rb = right.withColumn(_B + "_r", _floor_div(F.col(right_sec), w))
+    # A right row at t matches left rows at s in [t + lower, t + upper - 1].
+    lb = left.withColumn(_B, _floor_div(F.col(left_sec), w))
+    rb = right.withColumn(_B + "_r", F.explode(F.sequence(_floor_div(F.col(right_sec) + F.lit(lower), w),
+                                                          _floor_div(F.col(right_sec) + F.lit(upper - 1), w))))
     cond = _keys_equal(left_keys, right_keys, "l", "r") & (F.col(f"l.{_B}") == F.col(f"r.{_B}_r"))
     diff = F.col(f"l.{left_sec}") - F.col(f"r.{right_sec}")
     cond = cond & (diff >= F.lit(lower)) & (diff < F.lit(upper))
-    pairs = lb.alias("l").join(rb.alias("r"), cond, "inner").drop(_B, _B + "_r")
-    if how == "inner":
-        return pairs
-    if how != "left":
-        raise ValueError(f"unsupported join type {how!r}")
-    return _null_extend(left, right, pairs)
-
-
-def _null_extend(left: DataFrame, right: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add, to the inner pairs, every left row that found no partner, with null right columns.
-
-    Rows that are equal in every column behave alike, so a left row is matched
-    exactly when an equal row (nulls equal) appears among the pairs.
-    """
-    lcols = left.columns
-    matched = pairs.select(*lcols).distinct()
-    cond = F.lit(True)
-    for c in lcols:
-        cond = cond & F.col(f"a.{c}").eqNullSafe(F.col(f"m.{c}"))
-    unmatched = left.alias("a").join(matched.alias("m"), cond, "left_anti")
-    for f in right.schema.fields:
-        unmatched = unmatched.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return pairs.unionByName(unmatched)
+    return lb.alias("l").join(rb.alias("r"), cond, how).drop(_B, _B + "_r")
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, point_keys: Sequence[str],

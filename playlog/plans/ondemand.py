@@ -152,8 +152,10 @@ def player_setup_match(player_setup: DataFrame, vod_setup: DataFrame, anchor: Co
         slack, tolerance = 0, None
     else:
         slack, tolerance = -band[0], band[1]
+    # The greatest tied setup wins, which is the one the grouping below keeps.
     m = asof_join(p, s, ["p_content_name", "p_carteId"], ["s_content_name", "s_carteId"], "p_s", "s_s", "s_us",
-                  slack=slack, tolerance=tolerance, how="inner", bucket_seconds=settings.bucket_seconds)
+                  slack=slack, tolerance=tolerance, how="inner", bucket_seconds=settings.bucket_seconds,
+                  ties="one")
     return m.groupBy("client_id", "streamer", "cseq", "p_content_name", "p_carteId", "date_3aus").agg(
         F.max(F.struct("s_us", "s_date")).getField("s_date").alias("date_1vus")).select(
         "date_1vus", F.lit("vod").alias("content_type"), "date_3aus", "cseq", "client_id", "streamer",
@@ -199,29 +201,40 @@ def player_reservation_match(player_setup: DataFrame, reservations: DataFrame, a
 
 # Session facts.
 
+def _session_steps(logs: dict[str, DataFrame]) -> DataFrame:
+    """Session assignments with their ends and how many tuning spans and starts each session has.
+
+    The report repeats a session's row once per tuning span and once per start;
+    only those counts matter, so they are aggregated before any join and
+    applied at the end, in the task, instead of joining every span and start row.
+    """
+    a = logs["session_assign"].where(F.col("cseq").isNotNull()).select(
+        F.col("cseq").alias("a_cseq"), F.col("session_id").alias("a_session_id"),
+        F.col("client_id").alias("a_client_id"), utc_sec("date").alias("a_s"))
+    spans = tuning_spans(logs["tuning"]).groupBy(F.col("sessionId_4v").alias("t_session")).agg(
+        F.count(F.lit(1)).alias("n_spans"))
+    starts = logs["vod_start"].groupBy(F.col("session_id").alias("v_session")).agg(F.count(F.lit(1)).alias("n_starts"))
+    ends = logs["session_end"].select(F.col("session_id").alias("e_session"), F.col("date").alias("e_date"))
+    a = a.join(spans, a["a_session_id"] == spans["t_session"], "left") \
+        .join(starts, a["a_session_id"] == starts["v_session"], "left") \
+        .join(ends, a["a_session_id"] == ends["e_session"], "left")
+    repeat = F.coalesce(F.col("n_spans"), F.lit(1)) * F.coalesce(F.col("n_starts"), F.lit(1))
+    return a.select("a_cseq", "a_session_id", "a_client_id", "a_s", "e_date", repeat.alias("a_repeat"))
+
+
 def _vod_chain(logs: dict[str, DataFrame], anchor: Column | None, bounded: bool,
                settings: Settings) -> DataFrame:
-    """Players joined to session ids, tuning spans, starts, ends, setup match and reservation match."""
+    """Players with their setup match and reservation match, then every session assignment of their cseq.
+
+    Both matches are inner joins on player columns, so they filter players
+    before the assignment join, whose fan-out over repeated sequence numbers
+    is the report's own multiplicity; nothing is shuffled after it.
+    """
     p = players_of(logs["player_setup"], anchor).select(
         F.col("date").alias("p_date"), F.col("cseq").alias("p_cseq"), F.col("client_id").alias("p_client_id"),
         F.col("ip_rfgw").alias("p_ip"), F.col("port_rfgw").alias("p_port"), F.col("streamer").alias("p_streamer"),
         F.col("content_name").alias("p_content_name"), F.col("carteId").alias("p_carteId"),
         utc_sec("date").alias("p_s"))
-    a = logs["session_assign"].where(F.col("cseq").isNotNull()).select(
-        F.col("cseq").alias("a_cseq"), F.col("session_id").alias("a_session_id"),
-        F.col("client_id").alias("a_client_id"), utc_sec("date").alias("a_s"))
-    if bounded:
-        lo, hi = settings.assign_band
-        chain = band_join(p, a, ["p_cseq"], ["a_cseq"], "p_s", "a_s", lo, hi, how="left")
-    else:
-        chain = p.join(a, p["p_cseq"] == a["a_cseq"], "left")
-    spans = tuning_spans(logs["tuning"]).select(F.col("sessionId_4v").alias("t_session"))
-    starts = logs["vod_start"].select(F.col("session_id").alias("v_session"))
-    ends = logs["session_end"].select(F.col("session_id").alias("e_session"), F.col("date").alias("e_date"))
-    chain = chain.join(spans, chain["a_session_id"] == spans["t_session"], "left") \
-        .join(starts, chain["a_session_id"] == starts["v_session"], "left") \
-        .join(ends, chain["a_session_id"] == ends["e_session"], "left")
-
     setup_band = settings.setup_band if bounded else None
     res_band = settings.reservation_band if bounded else None
     m = player_setup_match(logs["player_setup"], logs["vod_setup"], anchor, setup_band, settings).select(
@@ -233,10 +246,18 @@ def _vod_chain(logs: dict[str, DataFrame], anchor: Column | None, bounded: bool,
         F.col("ip_rfgw").alias("rm_ip"), F.col("port_rfgw").alias("rm_port"), F.col("date_3aus").alias("rm_date_3aus"),
         F.col("bitrate_rx").alias("rm_bitrate"), F.col("rfgw_id").alias("rm_rfgw_id"),
         F.col("service_group_rx").alias("rm_service_group"), F.col("mode_rx").alias("rm_mode"))
-    chain = chain.join(m, (chain["p_content_name"] == m["m_content_name"]) & (chain["p_client_id"] == m["m_client_id"])
-                       & (chain["p_cseq"] == m["m_cseq"]) & (chain["p_date"] == m["m_date_3aus"]), "inner")
-    return chain.join(r, (chain["p_ip"] == r["rm_ip"]) & (chain["p_port"] == r["rm_port"])
-                      & (chain["p_date"] == r["rm_date_3aus"]), "inner")
+    p = p.join(m, (p["p_content_name"] == m["m_content_name"]) & (p["p_client_id"] == m["m_client_id"])
+               & (p["p_cseq"] == m["m_cseq"]) & (p["p_date"] == m["m_date_3aus"]), "inner")
+    p = p.join(r, (p["p_ip"] == r["rm_ip"]) & (p["p_port"] == r["rm_port"]) & (p["p_date"] == r["rm_date_3aus"]),
+               "inner")
+    a = _session_steps(logs)
+    if bounded:
+        lo, hi = settings.assign_band
+        chain = band_join(p, a, ["p_cseq"], ["a_cseq"], "p_s", "a_s", lo, hi, how="left")
+    else:
+        chain = p.join(a, p["p_cseq"] == a["a_cseq"], "left")
+    return chain.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("a_repeat"), F.lit(1))))) \
+        .drop("__copy")
 
 
 def vod_sessions(logs: dict[str, DataFrame], anchor: Column, settings: Settings = DEFAULT) -> DataFrame:
