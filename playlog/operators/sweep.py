@@ -22,7 +22,7 @@ def _floor_div(x, w: int):
 
 
 def running_totals(events: DataFrame, queries: DataFrame, keys: Sequence[str], time_us: str,
-                   values: Sequence[str], bucket_seconds: int = 3600) -> DataFrame:
+                   values: Sequence[str], bucket_seconds: int = 60) -> DataFrame:
     """Each query row with, per value column, the sum over events of its key with time <= its time.
 
     ``events`` has ``keys``, ``time_us`` (epoch microseconds) and the value

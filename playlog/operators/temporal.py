@@ -67,7 +67,7 @@ def band_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right
 
 def interval_join(points: DataFrame, intervals: DataFrame, point_keys: Sequence[str],
                   interval_keys: Sequence[str], at: str, start: str, end: str,
-                  bucket_seconds: int = 3600) -> DataFrame:
+                  bucket_seconds: int = 60) -> DataFrame:
     """Inner join of each point with every interval of its key where ``start <= at < end``.
 
     Intervals are split into time buckets so a long-lived or hot key never lands
@@ -87,7 +87,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, point_keys: Sequence[
 def asof_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
               left_sec: str, right_sec: str, right_order: str, slack: int = 0,
               tolerance: int | None = None, how: str = "left",
-              bucket_seconds: int = 3600, ties: str = "all") -> DataFrame:
+              bucket_seconds: int = 60, ties: str = "all") -> DataFrame:
     """Each left row with the latest right row of its key where ``-slack <= left - right < tolerance``.
 
     Latest is by ``right_order`` (full precision), not nearest: a right row up

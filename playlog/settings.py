@@ -27,8 +27,9 @@ class Settings:
     provider_marker: str = "COD"
     # Text used for an unmatched session assignment date in the VoD probe.
     probe_missing_date: str = "2016-07-07 00:00:24.000000"
-    # Width in seconds of the time buckets that split hot join keys.
-    bucket_seconds: int = 3600
+    # Width in seconds of the time buckets that split hot join keys.  A key that
+    # holds a third of a week's rows puts about 1/30000 of them in one bucket.
+    bucket_seconds: int = 60
 
 
 DEFAULT = Settings()
