@@ -60,14 +60,19 @@ def reservation_deltas(reservations: DataFrame, key: str) -> DataFrame:
 
 
 def service_group_bandwidth_in_use(rx: DataFrame, tx: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Reservations active per service group at the end of every minute in which the group saw a request."""
+    """Reservations active per service group at the end of every minute in which the group saw a request.
+
+    ``minute`` is the start of the minute with activity; ``active`` and
+    ``in_use_bps`` are measured at the start of the following minute.
+    """
     res = reservation_lifetimes(rx, tx).where(F.col("service_group").isNotNull())
     t = parse_log_time("date")
     sec = epoch_seconds(t)
     minutes = rx.where(F.col("service_group").isNotNull() & t.isNotNull()).select(
-        "service_group", (sec - F.pmod(sec, F.lit(60)) + F.lit(60)).alias("next_minute_s")).distinct()
-    queries = minutes.select("service_group", from_epoch_seconds(F.col("next_minute_s")).alias("minute"))
-    queries = queries.withColumn("t_us", epoch_micros(F.col("minute")))
+        "service_group", (sec - F.pmod(sec, F.lit(60))).alias("minute_s")).distinct()
+    # Each minute is measured at its end, the start of the next minute.
+    queries = minutes.select("service_group", from_epoch_seconds(F.col("minute_s")).alias("minute"),
+                             ((F.col("minute_s") + F.lit(60)) * F.lit(1_000_000)).alias("t_us"))
     out = running_totals(reservation_deltas(res, "service_group"), queries, ["service_group"], "t_us",
                          ["active", "in_use_bps"], settings.bucket_seconds)
     return out.select("service_group", "minute", "active", "in_use_bps")

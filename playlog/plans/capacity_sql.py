@@ -20,11 +20,12 @@ FROM s LEFT JOIN e ON e.sid = s.sid
 
 SERVICE_GROUP_BANDWIDTH_IN_USE_SQL = f"""
 WITH res AS ({RESERVATION_LIFETIMES_SQL}),
-m AS (SELECT DISTINCT service_group, date_trunc('minute', {ts('date')}) + INTERVAL 1 MINUTE AS minute
+m AS (SELECT DISTINCT service_group, date_trunc('minute', {ts('date')}) AS minute,
+             date_trunc('minute', {ts('date')}) + INTERVAL 1 MINUTE AS t
       FROM usrm_rx WHERE service_group IS NOT NULL AND {ts('date')} IS NOT NULL)
 SELECT m.service_group, m.minute, count(r.ondemand_session_id) AS active, coalesce(sum(r.bitrate_long), 0) AS in_use_bps
-FROM m LEFT JOIN res r ON r.service_group = m.service_group AND r.start <= m.minute
-     AND (r."end" IS NULL OR m.minute < r."end")
+FROM m LEFT JOIN res r ON r.service_group = m.service_group AND r.start <= m.t
+     AND (r."end" IS NULL OR m.t < r."end")
 GROUP BY m.service_group, m.minute
 """
 
