@@ -30,8 +30,22 @@ def anchor_value(anchor: str | Column | None, *tables: DataFrame) -> Column:
     return anchor
 
 
-def on_day(df: DataFrame, anchor: Column) -> DataFrame:
-    """Rows whose parsed, unshifted time falls on the anchor day."""
+class EachDay:
+    """Anchor every driving row on its own day, so one plan reports many days at once.
+
+    ``days`` limits the report to those days (``yyyy-MM-dd``); None keeps all.
+    Outputs gain a ``day`` column.
+    """
+
+    def __init__(self, days: list[str] | None = None):
+        self.days = days
+
+
+def on_day(df: DataFrame, anchor: "Column | EachDay") -> DataFrame:
+    """Rows whose parsed, unshifted time falls on the anchor day (or on one of the days)."""
+    if isinstance(anchor, EachDay):
+        d = wall_day("date")
+        return df.where(d.isin(*[F.lit(x).cast("date") for x in anchor.days]) if anchor.days else d.isNotNull())
     return df.where(wall_day("date") == anchor)
 
 

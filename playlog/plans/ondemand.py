@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from playlog.functions import fields as fx
 from playlog.functions.errors import error_category
 from playlog.functions.nulls import fill_dashboard_nulls
-from playlog.functions.time import epoch_micros, epoch_seconds, floor_seconds, format_seconds, local_time
+from playlog.functions.time import (epoch_micros, epoch_seconds, floor_seconds, format_seconds, local_time,
+                                    wall_day)
 from playlog.operators.temporal import asof_join, band_join
-from playlog.plans.common import LogStore, anchor_value, on_day
+from playlog.plans.common import EachDay, LogStore, anchor_value, on_day
 from playlog.plans.normalize import catchup_lookups, catchup_starts, player_setups, tuning_responses, vod_setups
 from playlog.settings import DEFAULT, Settings
 
@@ -52,6 +53,15 @@ def pad_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return pad(df, [(c, T.StringType()) for c in columns])
 
 
+def _day(anchor, raw_date: str) -> list[Column]:
+    """The report day of a driving row, when every row is anchored on its own day."""
+    return [wall_day(raw_date).alias("day")] if isinstance(anchor, EachDay) else []
+
+
+def _layout(anchor) -> list[tuple[str, T.DataType]]:
+    return SESSION_FACT + ([("day", T.DateType())] if isinstance(anchor, EachDay) else [])
+
+
 def utc_sec(col: str) -> Column:
     """Floored epoch second of a UTC log time, without changing clock."""
     return epoch_seconds(local_time(col, "local"))
@@ -182,18 +192,27 @@ def player_reservation_match(player_setup: DataFrame, reservations: DataFrame, a
         epoch_seconds(local_time("date", "utc", settings)).alias("p_s"))
     lt = local_time("date_rx", "local")
     r = reservations.where(F.col("ip_rfgw_tx").isNotNull() & F.col("port_rfgw_tx").isNotNull()).select(
-        F.col("ip_rfgw_tx").alias("r_ip"), F.col("port_rfgw_tx").alias("r_port"), "date_rx", *_RESERVATION_FIELDS,
+        F.col("ip_rfgw_tx").alias("r_ip"), F.col("port_rfgw_tx").alias("r_port"), "date_rx", "date_2v",
+        *_RESERVATION_FIELDS,
         epoch_seconds(lt).alias("r_s"), epoch_micros(lt).alias("r_us")).where(F.col("r_s").isNotNull())
     keys = ["date_3aus", "client_id", "cseq", "content_name", "p_ip", "p_port", *_RESERVATION_FIELDS]
+    pk, rk = ["p_ip", "p_port"], ["r_ip", "r_port"]
+    if isinstance(anchor, EachDay):
+        # A player's reservation comes from a grant of the player's own day.
+        p = p.withColumn("p_day", wall_day("date_3aus"))
+        r = r.withColumn("r_day", wall_day(F.col("date_2v")))
+        pk, rk = pk + ["p_day"], rk + ["r_day"]
     if band is not None:
-        pairs = band_join(p, r, ["p_ip", "p_port"], ["r_ip", "r_port"], "p_s", "r_s", band[0], band[1])
+        pairs = band_join(p, r, pk, rk, "p_s", "r_s", band[0], band[1])
         out = pairs.groupBy(*keys).agg(F.max(F.struct("r_us", "date_rx")).getField("date_rx").alias("date_common"))
     else:
         # Every earlier reservation matches, so only each distinct reservation's
         # first request time decides whether a player sees it.
-        first = r.groupBy("r_ip", "r_port", *_RESERVATION_FIELDS).agg(F.min("r_s").alias("first_s"))
-        joined = p.join(first, (p["p_ip"] == first["r_ip"]) & (p["p_port"] == first["r_port"])
-                        & (first["first_s"] <= p["p_s"]), "inner")
+        first = r.groupBy(*rk, *_RESERVATION_FIELDS).agg(F.min("r_s").alias("first_s"))
+        cond = first["first_s"] <= p["p_s"]
+        for a, b in zip(pk, rk):
+            cond = cond & (p[a] == first[b])
+        joined = p.join(first, cond, "inner")
         out = joined.select(*keys).distinct().withColumn("date_common", F.lit(None).cast("string"))
     return out.select("date_common", "date_3aus", "client_id", "cseq", F.col("p_ip").alias("ip_rfgw"),
                       F.col("p_port").alias("port_rfgw"), "content_name", *_RESERVATION_FIELDS)
@@ -272,7 +291,7 @@ def vod_sessions(logs: dict[str, DataFrame], anchor: Column, settings: Settings
         F.col("p_port").alias("port_rfgw"), F.col("p_ip").alias("ip_rfgw"), F.col("a_client_id").alias("client_id"),
         F.col("p_carteId").alias("carteId"), local_text("e_date", "utc", settings).alias("date_end"),
         F.col("a_session_id").alias("sessionId"), F.col("rm_mode").alias("mode_rx"),
-        F.lit(OK_STATUS).alias("code_http")), SESSION_FACT)
+        F.lit(OK_STATUS).alias("code_http"), *_day(anchor, "p_date")), _layout(anchor))
 
 
 def _catchup_chain(logs: dict[str, DataFrame], anchor: Column | None) -> DataFrame:
@@ -301,7 +320,7 @@ def catchup_sessions(logs: dict[str, DataFrame], anchor: Column, settings: Setti
         F.col("r_ip_rfgw").alias("ip_rfgw"), F.col("c_client_id").alias("client_id"),
         F.col("c_carteId").alias("carteId"), local_text("end_date", "utc", settings).alias("date_end"),
         F.col("r_mode").alias("mode_rx"), F.lit(OK_STATUS).alias("code_http"),
-        F.col("g_ondemand_session_id").alias("ondemand_session_id")), SESSION_FACT)
+        F.col("g_ondemand_session_id").alias("ondemand_session_id"), *_day(anchor, "g_date")), _layout(anchor))
 
 
 def catchup_lookup_errors(catchup_http: DataFrame, anchor: Column | None, status: str | None = None,
@@ -312,7 +331,8 @@ def catchup_lookup_errors(catchup_http: DataFrame, anchor: Column | None, status
     g = g.where(failed() if status is None else (F.col("code_http") == status))
     return g.select(floor_seconds(local_time("date", "utc", settings)).alias("date"),
                     F.lit("catchup").alias("content_type"), "content_name",
-                    fx.advert_flag("content_name", settings.advert_marker).alias("is_pub"), "carteId", "code_http")
+                    fx.advert_flag("content_name", settings.advert_marker).alias("is_pub"), "carteId", "code_http",
+                    *_day(anchor, "date"))
 
 
 def catchup_post_errors(catchup_http: DataFrame, anchor: Column | None, settings: Settings = DEFAULT) -> DataFrame:
@@ -320,7 +340,8 @@ def catchup_post_errors(catchup_http: DataFrame, anchor: Column | None, settings
     p = catchup_http.where(F.col("method") == "POST")
     p = p if anchor is None else on_day(p, anchor)
     return p.where(failed()).select(floor_seconds(local_time("date", "utc", settings)).alias("date"), "code_http",
-                                    F.lit("catchup").alias("content_type"), F.lit("false").alias("is_pub"))
+                                    F.lit("catchup").alias("content_type"), F.lit("false").alias("is_pub"),
+                                    *_day(anchor, "date"))
 
 
 def _typed_tuning_errors(tuning: DataFrame, vod_setup: DataFrame, anchor: Column | None) -> DataFrame:
@@ -346,23 +367,31 @@ def tuning_errors(tuning: DataFrame, vod_setup: DataFrame, anchor: Column, setti
     """Tuning failures of the anchor day as session facts."""
     e = _typed_tuning_errors(tuning, vod_setup, anchor)
     return e.select(floor_seconds(local_time("date", "utc", settings)).alias("date"), "content_type",
-                    "content_name", F.lit("false").alias("is_pub"), "carteId", "code_http", "x_srm_error_message")
+                    "content_name", F.lit("false").alias("is_pub"), "carteId", "code_http", "x_srm_error_message",
+                    *_day(anchor, "date"))
 
 
 def session_error_facts(logs: dict[str, DataFrame], anchor: Column, settings: Settings = DEFAULT) -> DataFrame:
     """The three failure branches of the daily report, padded to the session fact."""
-    return (pad(catchup_lookup_errors(logs["catchup_http"], anchor, settings=settings), SESSION_FACT)
-            .unionByName(pad(catchup_post_errors(logs["catchup_http"], anchor, settings), SESSION_FACT))
-            .unionByName(pad(tuning_errors(logs["tuning"], logs["vod_setup"], anchor, settings), SESSION_FACT)))
+    layout = _layout(anchor)
+    return (pad(catchup_lookup_errors(logs["catchup_http"], anchor, settings=settings), layout)
+            .unionByName(pad(catchup_post_errors(logs["catchup_http"], anchor, settings), layout))
+            .unionByName(pad(tuning_errors(logs["tuning"], logs["vod_setup"], anchor, settings), layout)))
 
 
 def ondemand_daily_report(logs: dict[str, DataFrame], anchor: Column, settings: Settings = DEFAULT) -> DataFrame:
-    """Every VoD and catch-up success and failure of the anchor day, categorised and null-filled."""
+    """Every VoD and catch-up success and failure of the anchor day, categorised and null-filled.
+
+    With ``EachDay`` every driving row is anchored on its own day and the
+    report of all those days comes out of one plan, with a leading ``day``.
+    """
     facts = (vod_sessions(logs, anchor, settings)
              .unionByName(catchup_sessions(logs, anchor, settings))
              .unionByName(session_error_facts(logs, anchor, settings)))
-    facts = facts.withColumn("error_category", error_category("x_srm_error_message"))
-    return fill_dashboard_nulls(facts)
+    facts = fill_dashboard_nulls(facts.withColumn("error_category", error_category("x_srm_error_message")))
+    if isinstance(anchor, EachDay):
+        facts = facts.select("day", *[c for c in facts.columns if c != "day"])
+    return facts
 
 
 def provider_bandwidth_report(report: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -37,3 +37,19 @@ def test_daily_report_branches_all_have_rows(spark):
     kinds = {(r["content_type"], r["code_http"] == od.OK_STATUS)
              for r in report.select("content_type", "code_http").distinct().collect()}
     assert ("vod", True) in kinds and ("catchup", True) in kinds and ("catchup", False) in kinds
+
+
+def test_each_day_report_equals_single_day_reports(spark):
+    from pyspark.sql import functions as F
+    from playlog.plans.common import EachDay, LogStore
+    from tests.compare import rows_of_spark
+    from tests.conftest import data_root
+    s = LogStore(spark, data_root("odd"))
+    logs = {t: s[t] for t in od._ONDEMAND_LOGS}
+    days = ["2026-03-28", "2026-03-29"]
+    many = od.ondemand_daily_report(logs, EachDay(days))
+    want = None
+    for d in days:
+        one = od.ondemand_daily_report(logs, F.lit(d).cast("date")).select(F.lit(d).cast("date").alias("day"), "*")
+        want = one if want is None else want.unionByName(one)
+    assert rows_of_spark(many) == rows_of_spark(want)
