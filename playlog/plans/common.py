@@ -50,14 +50,20 @@ def on_day(df: DataFrame, anchor: "Column | EachDay") -> DataFrame:
 
 
 class LogStore:
-    """Lazily read tables of one log store folder."""
+    """Lazily read tables of one log store folder, optionally only the days in ``[day_from, day_to)``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A daily report over a day-partitioned store passes its anchor day and a
+    look-ahead (``[D, D + 2)`` lets sessions end after midnight), so only those
+    partitions are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, day_from: str | None = None, day_to: str | None = None):
         self.spark = spark
         self.root = root
+        self.day_from, self.day_to = day_from, day_to
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
-            self._cache[table] = read_table(self.spark, self.root, table)
+            self._cache[table] = read_table(self.spark, self.root, table, self.day_from, self.day_to)
         return self._cache[table]

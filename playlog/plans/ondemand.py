@@ -12,6 +12,8 @@ Every report row has the 19 session-fact columns of ``SESSION_FACT``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -524,11 +526,23 @@ def session_error_facts_job(spark: SparkSession, root: str, anchor: str | None =
     return session_error_facts(logs, anchor_value(anchor, logs["tuning"], logs["catchup_http"]))
 
 
-def ondemand_daily_report_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    logs = _logs(spark, root)
+def ondemand_daily_report_job(spark: SparkSession, root: str, anchor: str | None = None,
+                              look_ahead_days: int | None = None) -> DataFrame:
+    """The daily report; with an anchor and a look-ahead, only ``[anchor, anchor + look-ahead]`` is read."""
+    if anchor is not None and look_ahead_days is not None:
+        day_to = (dt.date.fromisoformat(anchor) + dt.timedelta(days=look_ahead_days + 1)).isoformat()
+        s = LogStore(spark, root, anchor, day_to)
+        logs = {t: s[t] for t in _ONDEMAND_LOGS}
+    else:
+        logs = _logs(spark, root)
     return ondemand_daily_report(logs, _report_anchor(logs, anchor))
 
 
+def ondemand_report_all_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report of every day with driving rows, in one plan, with a leading ``day`` column."""
+    return ondemand_daily_report(_logs(spark, root), EachDay())
+
+
 def provider_bandwidth_report_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
     return provider_bandwidth_report(ondemand_daily_report_job(spark, root, anchor))
 

@@ -21,9 +21,21 @@ from playlog.schemas import LOG_DIRECTORIES, columns_of, schema_of
 BLANKS = ("", '""')
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One log or configuration table from ``<root>/<table>.parquet`` with its fixed text columns."""
+def read_table(spark: SparkSession, root: str, table: str, day_from: str | None = None,
+               day_to: str | None = None) -> DataFrame:
+    """One log or configuration table from ``<root>/<table>.parquet`` with its fixed text columns.
+
+    With a day range, a store partitioned by ``day`` (as ``convert_day_tree``
+    writes it) is pruned to those partitions; an unpartitioned one is filtered
+    on the written day of ``date``.
+    """
     df = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
+    if day_from is not None and day_to is not None:
+        _days(day_from, day_to)
+        if "day" in df.columns:
+            df = df.where((F.col("day") >= F.lit(day_from).cast("date")) & (F.col("day") < F.lit(day_to).cast("date")))
+        else:
+            df = df.where(in_day_range("date", day_from, day_to))
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns_of(table)])
 
 

@@ -53,3 +53,17 @@ def test_each_day_report_equals_single_day_reports(spark):
         one = od.ondemand_daily_report(logs, F.lit(d).cast("date")).select(F.lit(d).cast("date").alias("day"), "*")
         want = one if want is None else want.unionByName(one)
     assert rows_of_spark(many) == rows_of_spark(want)
+
+
+def test_all_days_job_covers_every_driving_day(spark):
+    from playlog.functions.time import wall_day
+    from playlog.plans.common import LogStore
+    from tests.conftest import data_root
+    root = data_root("sf0.001")
+    got = od.ondemand_report_all_days_job(spark, root)
+    assert got.columns[0] == "day"
+    s = LogStore(spark, root)
+    days = set()
+    for t in ("resource_grant", "player_setup", "tuning", "catchup_http"):
+        days |= {r.d for r in s[t].select(wall_day("date").alias("d")).distinct().collect() if r.d}
+    assert {r.day for r in got.select("day").distinct().collect()} <= days

@@ -45,3 +45,31 @@ def test_scan_parquet_store_keeps_every_row_of_the_range(spark):
     want = blank_as_null(raw.where((day >= "2026-03-28") & (day < "2026-03-30")))
     assert rows_of_spark(got) == rows_of_spark(want)
     assert got.schema == schema_of("usrm_rx")
+
+
+def test_csv_tree_converts_to_a_pruned_store_that_reports_read(spark):
+    from playlog.functions.time import raw_day
+    from playlog.plans import bandwidth, ondemand
+    from playlog.plans.common import LogStore
+    from playlog.sources.convert import convert_day_tree, render_log_lines
+    src = data_root("sf0.01")
+    tree = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    days = ["2026-03-28", "2026-03-29"]
+    tables = ["usrm_rx", "usrm_tx", "gateway_snmp", "resource_grant", "vod_setup", "player_setup", "session_assign",
+              "tuning", "vod_start", "session_end", "catchup_http", "catchup_start"]
+    for t in tables:
+        for d in days:
+            rows = read_table(spark, src, t).where(raw_day("date") == d)
+            render_log_lines(rows).write.text(os.path.join(tree, LOG_DIRECTORIES[t], d))
+    for d in days:
+        counts = convert_day_tree(spark, tree, store, d, tables).collect()
+        assert all(r.roundtrip_ok and r.written + r.quarantined == r.lines for r in counts)
+    got = bandwidth.bandwidth_error_report_job(spark, store)
+    s = LogStore(spark, src, days[0], "2026-03-30")
+    want = bandwidth.bandwidth_error_report(s["usrm_rx"], s["usrm_tx"], s["gateway_snmp"])
+    assert rows_of_spark(got) == rows_of_spark(want)
+    report = ondemand.ondemand_daily_report_job(spark, store, anchor=days[0], look_ahead_days=1)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert report.count() > 0
