@@ -79,13 +79,14 @@ def test_interval_join(spark, lrows, ivs):
     assert got == want
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=30, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["G1", "G2"]), st.integers(0, 40),
                           st.sampled_from(["Alarm", "OK", "Warning", None])), max_size=30))
 def test_outage_pairing(spark, traps):
     rows = [(f"2016-07-08 12:00:{t:02d}.000", g, s) for g, t, s in traps]
     df = spark.createDataFrame(rows, "date string, object string, state string")
-    got = Counter((r.rfgw_id, r.date_down.second, r.date_up.second) for r in outage_intervals(df).collect())
+    got = Counter((r.rfgw_id, r.date_down.second, r.date_up.second)
+                  for r in outage_intervals(df, bucket_seconds=4).collect())
     want = Counter()
     for g in ("G1", "G2"):
         seq = sorted((t, s) for gg, t, s in traps if gg == g and s is not None)
