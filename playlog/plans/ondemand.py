@@ -452,13 +452,14 @@ def vod_probe_report(player_setup: DataFrame, session_assign: DataFrame, anchor:
 # Jobs over a log store folder.  Without an explicit anchor, reports run on the
 # first day of their driving logs.
 
-_ONDEMAND_LOGS = ("usrm_rx", "usrm_tx", "resource_grant", "vod_setup", "player_setup", "session_assign",
+# The logs the on-demand reports read.
+ONDEMAND_LOGS = ("usrm_rx", "usrm_tx", "resource_grant", "vod_setup", "player_setup", "session_assign",
                   "tuning", "vod_start", "session_end", "catchup_http", "catchup_start")
 
 
 def _logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     s = LogStore(spark, root)
-    return {t: s[t] for t in _ONDEMAND_LOGS}
+    return {t: s[t] for t in ONDEMAND_LOGS}
 
 
 def granted_reservations_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
@@ -532,7 +533,7 @@ def ondemand_daily_report_job(spark: SparkSession, root: str, anchor: str | None
     if anchor is not None and look_ahead_days is not None:
         day_to = (dt.date.fromisoformat(anchor) + dt.timedelta(days=look_ahead_days + 1)).isoformat()
         s = LogStore(spark, root, anchor, day_to)
-        logs = {t: s[t] for t in _ONDEMAND_LOGS}
+        logs = {t: s[t] for t in ONDEMAND_LOGS}
     else:
         logs = _logs(spark, root)
     return ondemand_daily_report(logs, _report_anchor(logs, anchor))

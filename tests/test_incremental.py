@@ -63,10 +63,10 @@ def test_outage_upsert_any_order_and_repeats(spark):
 
 def test_ondemand_stream_equals_daily_reports(spark):
     from playlog.functions.time import wall_day
-    from playlog.plans.ondemand import _ONDEMAND_LOGS, ondemand_daily_report
+    from playlog.plans.ondemand import ONDEMAND_LOGS, ondemand_daily_report
     root = data_root("sf0.001")
     s = LogStore(spark, root)
-    logs = {t: s[t] for t in _ONDEMAND_LOGS}
+    logs = {t: s[t] for t in ONDEMAND_LOGS}
     days = set()
     for t in ("resource_grant", "player_setup", "tuning", "catchup_http"):
         days |= {r["d"] for r in logs[t].select(wall_day("date").alias("d")).distinct().collect() if r["d"]}

@@ -45,7 +45,7 @@ def test_each_day_report_equals_single_day_reports(spark):
     from tests.compare import rows_of_spark
     from tests.conftest import data_root
     s = LogStore(spark, data_root("odd"))
-    logs = {t: s[t] for t in od._ONDEMAND_LOGS}
+    logs = {t: s[t] for t in od.ONDEMAND_LOGS}
     days = ["2026-03-28", "2026-03-29"]
     many = od.ondemand_daily_report(logs, EachDay(days))
     want = None
