@@ -112,3 +112,37 @@ def test_running_totals(spark, events, queries):
     want = {i: sum(v for ek, et, v in events if k is not None and t is not None and ek == k and et <= t)
             for i, (k, t) in enumerate(queries)}
     assert got == want
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["G1", "G2"]), st.integers(0, 600), st.integers(0, 120)), max_size=25))
+def test_outage_episodes(spark, ivs):
+    import datetime as dt
+    from playlog.operators.outages import outage_episodes
+    base = dt.datetime(2016, 7, 8, 12, 0, 0)
+    rows = [(g, base + dt.timedelta(seconds=a), base + dt.timedelta(seconds=a + d)) for g, a, d in ivs]
+    df = spark.createDataFrame(rows, "rfgw_id string, date_down timestamp_ntz, date_up timestamp_ntz")
+    got = Counter((r.rfgw_id, r.start, r.end, r.intervals)
+                  for r in outage_episodes(df, gap_seconds=60, bucket_seconds=50).collect())
+    # Brute force: connected components of the link relation.
+    want = Counter()
+    for g in ("G1", "G2"):
+        items = [(d, u) for gg, d, u in rows if gg == g]
+        parent = list(range(len(items)))
+
+        def find(i):
+            while parent[i] != i:
+                i = parent[i]
+            return i
+        for i, (d1, u1) in enumerate(items):
+            for j, (d2, u2) in enumerate(items):
+                linked = (d1 <= u2 and d2 <= u1) or (dt.timedelta(0) <= d2 - u1 <= dt.timedelta(seconds=60)) \
+                    or (dt.timedelta(0) <= d1 - u2 <= dt.timedelta(seconds=60))
+                if linked:
+                    parent[find(i)] = find(j)
+        groups = {}
+        for i in range(len(items)):
+            groups.setdefault(find(i), []).append(items[i])
+        for members in groups.values():
+            want[(g, min(d for d, _ in members), max(u for _, u in members), len(members))] += 1
+    assert got == want
