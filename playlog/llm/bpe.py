@@ -14,6 +14,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -266,8 +267,8 @@ def load_tokenizer(path: str) -> WordBpe:
 
 def _slices(batch: pa.RecordBatch, column: str, most: int):
     """A batch in slices whose ``column`` holds about ``most`` characters or items."""
-    sizes = pa.compute.fill_null(getattr(pa.compute, "utf8_length" if pa.types.is_string(batch[column].type)
-                                         else "list_value_length")(batch[column]), 0).to_numpy(zero_copy_only=False)
+    length = pc.utf8_length if pa.types.is_string(batch[column].type) else pc.list_value_length
+    sizes = pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes.astype(np.int64)) // most
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
     for a, b in zip(edges, edges[1:]):
