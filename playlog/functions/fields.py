@@ -1,8 +1,6 @@
-"""Field extraction from URLs and packed client ids, as native column expressions.
+"""Fields cut out of URLs, packed client ids and service groups, as native column expressions.
 
-Patterns are unanchored searches with Java regex semantics.  Where a rule needs
-null for "no match", the extraction is guarded with ``rlike`` because
-``regexp_extract`` returns '' both for no match and for an unused group.
+Each rule looks for its fixed marker and takes the text after or before it.
 """
 
 from __future__ import annotations
@@ -10,104 +8,123 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Catch-up lookup URL: /srm/NC_SAGEM/vsLookup/<asset>/<nit>.<card>
-LOOKUP_NAME = r"/srm/NC_SAGEM/vsLookup/(.+?)/.*"
-LOOKUP_NIT_CARD = r"/srm/NC_SAGEM/vsLookup/.+?/(\d+?)\.(.*)"
-# VoD setup client id: <nit>.<group>.<card>
-SETUP_CLIENT = r"(\d+?)\.(\d+?)\.(.*)"
-# VoD setup URL: rtsp://localhost:8184/<asset>?definition=...
-SETUP_NAME = r"rtsp://localhost:8184/(.+?)(\?definition.*|$)"
+# Markers of the platform's URLs, and the message of failures without a client.
+LOOKUP = "/srm/NC_SAGEM/vsLookup/"
 SETUP_HOST = "rtsp://localhost:8184"
-# Player URL: ...AssetId=<asset and parameters>
-PLAYER_NAME = r"(.+?)AssetId=(.*)"
-# Card of a <card>.<box id> client id.
-CARD_PREFIX = r"(.+?)\.(.*)"
-# Tuning URL: rtsp://<host>/?SDV=<channel> or rtsp://<host>/<asset>?definition=... or end.
-TUNING_NAME = r"rtsp://(.+?)/(?:\?SDV=(.*)|(.+?)(?:\?definition.*|$))"
+PLAYER_ASSET = "AssetId="
+DEFINITION = "?definition"
+CHANNEL = "?SDV="
 MISSING_CLIENT = "Missing client information"
-# Switched-channel client id: <card>.<nit><3-digit group><2 digits>
-SDV_CLIENT = r"(.+?)\.(\d+)([0-9]{3})([0-9]{2})"
-# Gateway id: service group up to and including its first '_U'.
-GATEWAY = r"(.+?_U)"
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+GATEWAY_END = "_U"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def extract_or_null(text: Column | str, pattern: str, group: int) -> Column:
-    """Group of the first match; null when there is no match or the input is null."""
-    t = _c(text)
-    return F.when(t.rlike(pattern), F.regexp_extract(t, pattern, group))
+def after(text: Column, marker: str) -> Column:
+    """What follows the first ``marker``; null without one."""
+    at = F.locate(marker, text)
+    return F.when(at > 0, F.substring(text, at + len(marker), F.length(text)))
 
 
-def extract_or_input(text: Column | str, pattern: str, group: int) -> Column:
-    """Group of the first match; the input itself when there is no match."""
-    t = _c(text)
-    return F.when(t.rlike(pattern), F.regexp_extract(t, pattern, group)).otherwise(t)
+def before(text: Column, marker: str) -> Column:
+    """What precedes the first ``marker`` that does not begin the text; null without one."""
+    at = F.locate(marker, text, 2)
+    return F.when(at > 0, F.substring(text, F.lit(1), at - 1))
+
+
+def _or_empty(value: Column, source: Column) -> Column:
+    """'' where a rule finds nothing, null where there is no text to search."""
+    return F.when(source.isNotNull(), F.coalesce(value, F.lit("")))
 
 
 def lookup_content_name(url: Column | str) -> Column:
-    return F.regexp_extract(_c(url), LOOKUP_NAME, 1)
+    return _or_empty(before(after(_c(url), LOOKUP), "/"), _c(url))
+
+
+def _lookup_client(url: Column | str) -> Column:
+    """``<nit>.<card>``, the first path part after the asset that begins with digits and a dot."""
+    path = after(_c(url), LOOKUP)
+    at = F.regexp_instr(F.substring(path, F.lit(2), F.length(path)), F.lit("/[0-9]+[.]"))
+    return F.when(at > 0, F.substring(path, at + 2, F.length(path)))
 
 
 def lookup_nit(url: Column | str) -> Column:
-    return extract_or_null(url, LOOKUP_NIT_CARD, 1)
+    return before(_lookup_client(url), ".")
 
 
 def lookup_card(url: Column | str) -> Column:
-    return extract_or_null(url, LOOKUP_NIT_CARD, 2)
+    return after(_lookup_client(url), ".")
 
 
 def setup_card(client_id_reverse: Column | str) -> Column:
-    return extract_or_null(client_id_reverse, SETUP_CLIENT, 3)
+    """The card of ``<nit>.<group>.<card>``, where network and group are digits."""
+    c = _c(client_id_reverse)
+    at = F.regexp_instr(c, F.lit("[0-9][.][0-9]+[.]"))
+    return F.when(at > 0, after(F.substring(c, at + 2, F.length(c)), "."))
+
+
+def _asset(path: Column) -> Column:
+    return F.coalesce(before(path, DEFINITION), path)
 
 
 def setup_content_name(url: Column | str) -> Column:
-    return F.regexp_extract(_c(url), SETUP_NAME, 1)
+    return _or_empty(_asset(after(_c(url), SETUP_HOST + "/")), _c(url))
 
 
 def player_content_name(url: Column | str) -> Column:
-    return extract_or_null(url, PLAYER_NAME, 2)
+    u = _c(url)
+    return after(F.substring(u, F.lit(2), F.length(u)), PLAYER_ASSET)
 
 
 def client_card(client_id: Column | str) -> Column:
-    return extract_or_input(client_id, CARD_PREFIX, 1)
+    """The card of ``<card>.<box id>``; the whole id when it has no such form."""
+    return F.coalesce(before(_c(client_id), "."), _c(client_id))
 
 
 def tuning_content_name(url: Column | str) -> Column:
-    u = _c(url)
-    channel = F.regexp_extract(u, TUNING_NAME, 2)
-    asset = F.regexp_extract(u, TUNING_NAME, 3)
-    return F.coalesce(F.when(channel != "", channel).otherwise(asset), F.lit(""))
+    """The channel after ``?SDV=`` or the asset of an ``rtsp://<host>/`` URL; '' for any other."""
+    host = after(_c(url), "rtsp://")
+    path = after(F.substring(host, F.lit(2), F.length(host)), "/")
+    return F.coalesce(F.when(F.startswith(path, F.lit(CHANNEL)), after(path, CHANNEL)).otherwise(_asset(path)), F.lit(""))
 
 
 def tuning_card(message: Column | str, url: Column | str, client_id: Column | str) -> Column:
     m, u, c = _c(message), _c(url), _c(client_id)
-    chosen = F.when(u.contains(SETUP_HOST), F.regexp_extract(c, SETUP_CLIENT, 3)) \
-        .otherwise(F.regexp_extract(c, CARD_PREFIX, 1))
+    chosen = F.when(u.contains(SETUP_HOST), setup_card(c)).otherwise(before(c, "."))
     return (F.when(m.isNull(), F.lit(""))
             .when(m == MISSING_CLIENT, F.lit("unknown"))
             .when(u.isNull() | c.isNull(), F.lit(None).cast("string"))
-            .otherwise(chosen))
+            .otherwise(F.coalesce(chosen, F.lit(""))))
+
+
+def _sdv_part(client_id: Column | str, start: int | None, length: int) -> Column:
+    """Part of the digits of a ``<card>.<nit><3-digit group><2 digits>`` id, counted from their end."""
+    c = _c(client_id)
+    digits = F.regexp_extract(after(c, "."), "^[0-9]+", 0)
+    first = F.lit(1) if start is None else F.length(digits) - start + 1
+    size = F.length(digits) - length if start is None else F.lit(length)
+    return F.when(F.length(digits) > 5, F.substring(digits, first, size)).otherwise(c)
 
 
 def sdv_card(client_id: Column | str) -> Column:
-    return extract_or_input(client_id, SDV_CLIENT, 1)
+    c = _c(client_id)
+    return F.when(F.length(F.regexp_extract(after(c, "."), "^[0-9]+", 0)) > 5, before(c, ".")).otherwise(c)
 
 
 def sdv_nit(client_id: Column | str) -> Column:
-    return extract_or_input(client_id, SDV_CLIENT, 2)
+    return _sdv_part(client_id, None, 5)
 
 
 def sdv_service_group(client_id: Column | str) -> Column:
-    return extract_or_input(client_id, SDV_CLIENT, 3)
+    return _sdv_part(client_id, 5, 3)
 
 
 def gateway_id(service_group: Column | str) -> Column:
-    """Gateway of a service group; '' when it has no '_U', null for null."""
-    return F.regexp_extract(_c(service_group), GATEWAY, 1)
+    """Service group through its first '_U' that has something before it; '' when there is none, null for null."""
+    return _or_empty(F.concat(before(_c(service_group), GATEWAY_END), F.lit(GATEWAY_END)), _c(service_group))
 
 
 def whole_number(text: Column | str) -> Column:

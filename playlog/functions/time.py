@@ -17,7 +17,7 @@ from playlog.settings import DEFAULT, Settings
 # Accepted shapes of a log time: dash or slash date, a space, the time, then an
 # optional dot or comma and one to six fraction digits.
 LOG_TIME_PATTERN = (r"^[0-9]{4}(-[0-9]{2}-[0-9]{2}|/[0-9]{2}/[0-9]{2}) "
-                    r"[0-9]{2}:[0-9]{2}:[0-9]{2}([.,][0-9]{1,6})?$")
+                    r"[0-9]{2}:[0-9]{2}:[0-9]{2}([.,][0-9]{1,6})?\z")
 
 
 def _epoch() -> Column:

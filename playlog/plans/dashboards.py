@@ -21,7 +21,7 @@ from playlog.settings import DEFAULT, Settings
 # Rank error allowed for approximate quantiles: 1/accuracy of the rank.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of distinct-card sketches.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.004
 
 
 def error_category_daily_counts(tuning: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

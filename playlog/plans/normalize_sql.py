@@ -2,51 +2,67 @@
 
 from playlog.plans.sqltext import bitrate, floor_s, gateway, local, ms, sec, ts
 
-_LOOKUP_NIT_CARD = r"/srm/NC_SAGEM/vsLookup/.+?/(\d+?)\.(.*)"
-_SETUP_CLIENT = r"(\d+?)\.(\d+?)\.(.*)"
-_CARD = r"(.+?)\.(.*)"
-_TUNING = r"rtsp://(.+?)/(?:\?SDV=(.*)|(.+?)(?:\?definition.*|$))"
+# The part of a lookup URL after its fixed path: <asset>/<nit>.<card>.
+_LOOKED_UP = "split_part(url, '/srm/NC_SAGEM/vsLookup/', 2)"
+_LOOKUP_CLIENT = f"substr({_LOOKED_UP}, strpos({_LOOKED_UP}, '/') + 1)"
+_HAS_CLIENT = f"(strpos({_LOOKED_UP}, '/') > 1 AND regexp_matches({_LOOKUP_CLIENT}, '^[0-9]+[.]'))"
+
+
+def card_of(client: str) -> str:
+    """Text of a client id in front of its first dot, or all of it."""
+    return f"CASE WHEN strpos({client}, '.') > 1 THEN split_part({client}, '.', 1) ELSE {client} END"
+
+
+def third_part(client: str) -> str:
+    """What follows the second dot of a client id that begins with two numbers, or NULL."""
+    return (f"CASE WHEN regexp_matches({client}, '^[0-9]+[.][0-9]+[.]') "
+            f"THEN array_to_string(string_split({client}, '.')[3:], '.') END")
+
+
+def asset(path: str) -> str:
+    return f"split_part({path}, '?definition', 1)"
+
 
 CATCHUP_LOOKUP_FIELDS_SQL = f"""
 SELECT date, method, url, client_ip, code_http, ott_component,
-       regexp_extract(url, '/srm/NC_SAGEM/vsLookup/(.+?)/.*', 1) AS content_name,
-       CASE WHEN regexp_matches(url, '{_LOOKUP_NIT_CARD}') THEN regexp_extract(url, '{_LOOKUP_NIT_CARD}', 1) END AS nit,
-       CASE WHEN regexp_matches(url, '{_LOOKUP_NIT_CARD}') THEN regexp_extract(url, '{_LOOKUP_NIT_CARD}', 2) END AS carteId,
+       CASE WHEN url IS NULL THEN NULL WHEN contains({_LOOKED_UP}, '/') THEN split_part({_LOOKED_UP}, '/', 1)
+            ELSE '' END AS content_name,
+       CASE WHEN {_HAS_CLIENT} THEN split_part({_LOOKUP_CLIENT}, '.', 1) END AS nit,
+       CASE WHEN {_HAS_CLIENT} THEN substr({_LOOKUP_CLIENT}, strpos({_LOOKUP_CLIENT}, '.') + 1) END AS carteId,
        'catchup' AS content_type
 FROM catchup_http WHERE method = 'GET'
 """
 
 VOD_SETUP_FIELDS_SQL = f"""
-SELECT date, url, client_id_reverse, ott_component,
-       CASE WHEN regexp_matches(client_id_reverse, '{_SETUP_CLIENT}')
-            THEN regexp_extract(client_id_reverse, '{_SETUP_CLIENT}', 3) END AS carteId,
-       regexp_extract(url, 'rtsp://localhost:8184/(.+?)(\\?definition.*|$)', 1) AS content_name,
-       'vod' AS content_type
+SELECT date, url, client_id_reverse, ott_component, {third_part('client_id_reverse')} AS carteId,
+       {asset("split_part(url, 'rtsp://localhost:8184/', 2)")} AS content_name, 'vod' AS content_type
 FROM vod_setup
 """
 
 PLAYER_SETUP_FIELDS_SQL = f"""
 SELECT date, url, client_id, ip_rfgw, port_rfgw, streamer, cseq,
-       CASE WHEN regexp_matches(url, '(.+?)AssetId=(.*)') THEN regexp_extract(url, '(.+?)AssetId=(.*)', 2) END AS content_name,
-       CASE WHEN regexp_matches(client_id, '{_CARD}') THEN regexp_extract(client_id, '{_CARD}', 1) ELSE client_id END AS carteId
+       CASE WHEN strpos(url, 'AssetId=') > 1 THEN substr(url, strpos(url, 'AssetId=') + 8) END AS content_name,
+       {card_of('client_id')} AS carteId
 FROM player_setup
 """
 
 CATCHUP_START_FIELDS_SQL = f"""
 SELECT date, vip, content_name, control_session, session_type, client_id, content_type, ott_component,
-       CASE WHEN regexp_matches(client_id, '{_CARD}') THEN regexp_extract(client_id, '{_CARD}', 1) ELSE client_id END AS carteId
+       {card_of('client_id')} AS carteId
 FROM catchup_start
 """
 
+# Path of an rtsp://<host>/<path> URL.
+_PATH = "array_to_string(string_split(split_part(url, 'rtsp://', 2), '/')[2:], '/')"
+
 TUNING_FIELDS_SQL = f"""
 SELECT date, code_http, cseq, session_id, url, client_id, x_srm_error_message, error, content_type,
-       coalesce(CASE WHEN regexp_extract(url, '{_TUNING}', 2) <> '' THEN regexp_extract(url, '{_TUNING}', 2)
-                     ELSE regexp_extract(url, '{_TUNING}', 3) END, '') AS content_name,
+       coalesce(CASE WHEN starts_with({_PATH}, '?SDV=') THEN substr({_PATH}, 6) ELSE {asset(_PATH)} END, '') AS content_name,
        CASE WHEN x_srm_error_message IS NULL THEN ''
             WHEN x_srm_error_message = 'Missing client information' THEN 'unknown'
             WHEN url IS NULL OR client_id IS NULL THEN NULL
-            WHEN contains(url, 'rtsp://localhost:8184') THEN regexp_extract(client_id, '{_SETUP_CLIENT}', 3)
-            ELSE regexp_extract(client_id, '{_CARD}', 1) END AS carteId
+            WHEN contains(url, 'rtsp://localhost:8184') THEN coalesce({third_part('client_id')}, '')
+            WHEN contains(client_id, '.') THEN split_part(client_id, '.', 1) ELSE '' END AS carteId
 FROM tuning
 """
 

@@ -346,16 +346,23 @@ def catchup_post_errors(catchup_http: DataFrame, anchor: Column | None, settings
                                     *_day(anchor, "date"))
 
 
-def _typed_tuning_errors(tuning: DataFrame, vod_setup: DataFrame, anchor: Column | None) -> DataFrame:
+def first_setups(vod_setup: DataFrame) -> DataFrame:
+    """First setup time of every asset and card: all that later failures need of past setups.
+
+    A daily batch can keep this small table and need not read the history of the setup log.
+    """
+    return vod_setups(vod_setup).where(F.col("content_name").isNotNull() & F.col("carteId").isNotNull()) \
+        .groupBy(F.col("content_name").alias("s_content_name"), F.col("carteId").alias("s_carteId")) \
+        .agg(F.min(utc_sec("date")).alias("s_first"))
+
+
+def _typed_tuning_errors(tuning: DataFrame, first_setup: DataFrame, anchor: Column | None) -> DataFrame:
     """Distinct tuning failures typed catch-up (controlSession in the name) or VoD (an earlier setup)."""
     t = tuning_responses(tuning)
     t = t if anchor is None else on_day(t, anchor)
     t = t.where((F.col("error") == "true") & F.col("content_name").rlike("^[A-Z]")).select(
         "date", "code_http", "x_srm_error_message", "carteId", "content_name", utc_sec("date").alias("t_s"))
     # A setup exists at or before the failure exactly when the earliest one does.
-    first_setup = vod_setups(vod_setup).where(F.col("content_name").isNotNull() & F.col("carteId").isNotNull()) \
-        .groupBy(F.col("content_name").alias("s_content_name"), F.col("carteId").alias("s_carteId")) \
-        .agg(F.min(utc_sec("date")).alias("s_first"))
     j = t.join(first_setup, (t["content_name"] == first_setup["s_content_name"])
                & (t["carteId"] == first_setup["s_carteId"]), "left")
     typed = j.withColumn("content_type", F.when(F.substring("content_name", 2, 1 << 30).contains("controlSession"),
@@ -365,9 +372,10 @@ def _typed_tuning_errors(tuning: DataFrame, vod_setup: DataFrame, anchor: Column
                         "content_type").distinct()
 
 
-def tuning_errors(tuning: DataFrame, vod_setup: DataFrame, anchor: Column, settings: Settings = DEFAULT) -> DataFrame:
-    """Tuning failures of the anchor day as session facts."""
-    e = _typed_tuning_errors(tuning, vod_setup, anchor)
+def tuning_errors(tuning: DataFrame, first_setup: DataFrame, anchor: Column,
+                  settings: Settings = DEFAULT) -> DataFrame:
+    """Tuning failures of the anchor day as session facts, given the ``first_setups`` of all time."""
+    e = _typed_tuning_errors(tuning, first_setup, anchor)
     return e.select(floor_seconds(local_time("date", "utc", settings)).alias("date"), "content_type",
                     "content_name", F.lit("false").alias("is_pub"), "carteId", "code_http", "x_srm_error_message",
                     *_day(anchor, "date"))
@@ -376,9 +384,10 @@ def tuning_errors(tuning: DataFrame, vod_setup: DataFrame, anchor: Column, setti
 def session_error_facts(logs: dict[str, DataFrame], anchor: Column, settings: Settings = DEFAULT) -> DataFrame:
     """The three failure branches of the daily report, padded to the session fact."""
     layout = _layout(anchor)
+    setups = logs["first_setup"] if "first_setup" in logs else first_setups(logs["vod_setup"])
     return (pad(catchup_lookup_errors(logs["catchup_http"], anchor, settings=settings), layout)
             .unionByName(pad(catchup_post_errors(logs["catchup_http"], anchor, settings), layout))
-            .unionByName(pad(tuning_errors(logs["tuning"], logs["vod_setup"], anchor, settings), layout)))
+            .unionByName(pad(tuning_errors(logs["tuning"], setups, anchor, settings), layout)))
 
 
 def ondemand_daily_report(logs: dict[str, DataFrame], anchor: Column, settings: Settings = DEFAULT) -> DataFrame:
@@ -431,7 +440,7 @@ def vod_report(logs: dict[str, DataFrame], settings: Settings = DEFAULT) -> Data
                   F.col("a_client_id").alias("client_id"), F.col("p_carteId").alias("carteId"),
                   F.col("e_date").alias("date_end"), F.col("a_session_id").alias("sessionId"),
                   F.col("rm_mode").alias("mode_rx"), F.lit(OK_STATUS).alias("code_http"))
-    errors = _typed_tuning_errors(logs["tuning"], logs["vod_setup"], None)
+    errors = _typed_tuning_errors(logs["tuning"], first_setups(logs["vod_setup"]), None)
     return pad_text(errors, RAW_FACT).unionByName(pad_text(ok, RAW_FACT))
 
 
@@ -457,13 +466,27 @@ ONDEMAND_LOGS = ("usrm_rx", "usrm_tx", "resource_grant", "vod_setup", "player_se
                   "tuning", "vod_start", "session_end", "catchup_http", "catchup_start")
 
 
-def _logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    s = LogStore(spark, root)
-    return {t: s[t] for t in ONDEMAND_LOGS}
+def _day_store(spark: SparkSession, root: str, anchor: str | None, look_ahead_days: int | None) -> LogStore:
+    """The log store; with an anchor and a look-ahead, only from the day before the anchor, whose last
+    rows match those just after midnight, to ``look_ahead_days`` after it."""
+    if anchor is None or look_ahead_days is None:
+        return LogStore(spark, root)
+    day = dt.date.fromisoformat(anchor)
+    return LogStore(spark, root, (day - dt.timedelta(days=1)).isoformat(),
+                    (day + dt.timedelta(days=look_ahead_days + 1)).isoformat())
 
 
-def granted_reservations_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    s = LogStore(spark, root)
+def _logs(spark: SparkSession, root: str, anchor: str | None = None, look_ahead_days: int | None = None,
+          first_setup: DataFrame | None = None) -> dict[str, DataFrame]:
+    s = _day_store(spark, root, anchor, look_ahead_days)
+    logs = {t: s[t] for t in ONDEMAND_LOGS}
+    logs["first_setup"] = first_setups(LogStore(spark, root)["vod_setup"]) if first_setup is None else first_setup
+    return logs
+
+
+def granted_reservations_job(spark: SparkSession, root: str, anchor: str | None = None,
+                             look_ahead_days: int | None = None) -> DataFrame:
+    s = _day_store(spark, root, anchor, look_ahead_days)
     return granted_reservations(s["resource_grant"], s["usrm_rx"], s["usrm_tx"],
                                 anchor_value(anchor, s["resource_grant"]))
 
@@ -481,61 +504,65 @@ def join_fanout_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return join_fanout_audit(s["resource_grant"], s["usrm_rx"], s["usrm_tx"])
 
 
-def player_setup_match_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    s = LogStore(spark, root)
+def player_setup_match_job(spark: SparkSession, root: str, anchor: str | None = None,
+                           look_ahead_days: int | None = None) -> DataFrame:
+    s = _day_store(spark, root, anchor, look_ahead_days)
     return player_setup_match(s["player_setup"], s["vod_setup"], anchor_value(anchor, s["player_setup"]))
 
 
-def player_reservation_match_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    s = LogStore(spark, root)
+def player_reservation_match_job(spark: SparkSession, root: str, anchor: str | None = None,
+                                 look_ahead_days: int | None = None) -> DataFrame:
+    s = _day_store(spark, root, anchor, look_ahead_days)
     d = anchor_value(anchor, s["player_setup"])
     res = granted_reservations(s["resource_grant"], s["usrm_rx"], s["usrm_tx"], d)
     return player_reservation_match(s["player_setup"], res, d)
 
 
-def vod_sessions_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    logs = _logs(spark, root)
+def vod_sessions_job(spark: SparkSession, root: str, anchor: str | None = None,
+                     look_ahead_days: int | None = None) -> DataFrame:
+    logs = _logs(spark, root, anchor, look_ahead_days)
     return vod_sessions(logs, anchor_value(anchor, logs["player_setup"]))
 
 
-def catchup_sessions_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    logs = _logs(spark, root)
+def catchup_sessions_job(spark: SparkSession, root: str, anchor: str | None = None,
+                         look_ahead_days: int | None = None) -> DataFrame:
+    logs = _logs(spark, root, anchor, look_ahead_days)
     return catchup_sessions(logs, anchor_value(anchor, logs["resource_grant"]))
 
 
-def catchup_lookup_errors_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    h = LogStore(spark, root)["catchup_http"]
+def catchup_lookup_errors_job(spark: SparkSession, root: str, anchor: str | None = None,
+                              look_ahead_days: int | None = None) -> DataFrame:
+    h = _day_store(spark, root, anchor, look_ahead_days)["catchup_http"]
     return catchup_lookup_errors(h, anchor_value(anchor, h))
 
 
-def catchup_post_errors_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    h = LogStore(spark, root)["catchup_http"]
+def catchup_post_errors_job(spark: SparkSession, root: str, anchor: str | None = None,
+                            look_ahead_days: int | None = None) -> DataFrame:
+    h = _day_store(spark, root, anchor, look_ahead_days)["catchup_http"]
     return catchup_post_errors(h, anchor_value(anchor, h))
 
 
-def tuning_errors_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    s = LogStore(spark, root)
-    return tuning_errors(s["tuning"], s["vod_setup"], anchor_value(anchor, s["tuning"]))
+def tuning_errors_job(spark: SparkSession, root: str, anchor: str | None = None,
+                      look_ahead_days: int | None = None) -> DataFrame:
+    s = _day_store(spark, root, anchor, look_ahead_days)
+    return tuning_errors(s["tuning"], first_setups(LogStore(spark, root)["vod_setup"]), anchor_value(anchor, s["tuning"]))
 
 
 def _report_anchor(logs: dict[str, DataFrame], anchor: str | None) -> Column:
     return anchor_value(anchor, logs["resource_grant"], logs["player_setup"], logs["tuning"], logs["catchup_http"])
 
 
-def session_error_facts_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    logs = _logs(spark, root)
+def session_error_facts_job(spark: SparkSession, root: str, anchor: str | None = None,
+                            look_ahead_days: int | None = None) -> DataFrame:
+    logs = _logs(spark, root, anchor, look_ahead_days)
     return session_error_facts(logs, anchor_value(anchor, logs["tuning"], logs["catchup_http"]))
 
 
 def ondemand_daily_report_job(spark: SparkSession, root: str, anchor: str | None = None,
-                              look_ahead_days: int | None = None) -> DataFrame:
-    """The daily report; with an anchor and a look-ahead, only ``[anchor, anchor + look-ahead]`` is read."""
-    if anchor is not None and look_ahead_days is not None:
-        day_to = (dt.date.fromisoformat(anchor) + dt.timedelta(days=look_ahead_days + 1)).isoformat()
-        s = LogStore(spark, root, anchor, day_to)
-        logs = {t: s[t] for t in ONDEMAND_LOGS}
-    else:
-        logs = _logs(spark, root)
+                              look_ahead_days: int | None = None, first_setup: DataFrame | None = None) -> DataFrame:
+    """The daily report. With an anchor and a look-ahead, only the days around the anchor are read, besides
+    the setup log for its ``first_setups`` unless those are given."""
+    logs = _logs(spark, root, anchor, look_ahead_days, first_setup)
     return ondemand_daily_report(logs, _report_anchor(logs, anchor))
 
 
@@ -544,8 +571,9 @@ def ondemand_report_all_days_job(spark: SparkSession, root: str) -> DataFrame:
     return ondemand_daily_report(_logs(spark, root), EachDay())
 
 
-def provider_bandwidth_report_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    return provider_bandwidth_report(ondemand_daily_report_job(spark, root, anchor))
+def provider_bandwidth_report_job(spark: SparkSession, root: str, anchor: str | None = None,
+                                  look_ahead_days: int | None = None) -> DataFrame:
+    return provider_bandwidth_report(ondemand_daily_report_job(spark, root, anchor, look_ahead_days))
 
 
 def catchup_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -556,6 +584,8 @@ def vod_report_job(spark: SparkSession, root: str) -> DataFrame:
     return vod_report(_logs(spark, root))
 
 
-def vod_probe_report_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    s = LogStore(spark, root)
-    return vod_probe_report(s["player_setup"], s["session_assign"], anchor_value(anchor, s["player_setup"]))
+def vod_probe_report_job(spark: SparkSession, root: str, anchor: str | None = None,
+                         look_ahead_days: int | None = None) -> DataFrame:
+    s = _day_store(spark, root, anchor, look_ahead_days)
+    # Sequence numbers match assignments of any day.
+    return vod_probe_report(s["player_setup"], LogStore(spark, root)["session_assign"], anchor_value(anchor, s["player_setup"]))

@@ -38,7 +38,8 @@ def floor_s(expr: str) -> str:
 
 def gateway(col: str) -> str:
     """Service group through its first '_U'; '' when none, NULL for NULL."""
-    return f"regexp_extract({col}, '(.+?_U)', 1)"
+    return (f"CASE WHEN {col} IS NULL THEN NULL WHEN strpos({col}, '_U') > 1 "
+            f"THEN split_part({col}, '_U', 1) || '_U' ELSE '' END")
 
 
 def whole(col: str) -> str:

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from playlog.plans import audits, dashboards
+from playlog.plans.normalize_sql import card_of, third_part
 from playlog.plans import audits_sql, dashboards_sql
 from tests.compare import assert_same, duck
 
@@ -80,13 +81,9 @@ def test_session_duration_quantiles_ranks(spark, root):
             assert _rank_ok(vals, q, r[col]), (r, q)
 
 
-CARDS_SQL = """
-WITH c AS (
-  SELECT date, CASE WHEN regexp_matches(client_id_reverse, '(\\d+?)\\.(\\d+?)\\.(.*)')
-                    THEN regexp_extract(client_id_reverse, '(\\d+?)\\.(\\d+?)\\.(.*)', 3) END AS card FROM vod_setup
-  UNION ALL
-  SELECT date, CASE WHEN regexp_matches(client_id, '(.+?)\\.(.*)') THEN regexp_extract(client_id, '(.+?)\\.(.*)', 1)
-                    ELSE client_id END FROM catchup_start)
+CARDS_SQL = f"""
+WITH c AS (SELECT date, {third_part('client_id_reverse')} AS card FROM vod_setup
+           UNION ALL SELECT date, {card_of('client_id')} FROM catchup_start)
 SELECT CAST(timezone('Europe/Paris', timezone('UTC', try_cast(replace(replace(date, '/', '-'), ',', '.') AS TIMESTAMP))) AS DATE) AS day,
        count(DISTINCT card) FROM c WHERE card IS NOT NULL AND card <> '' GROUP BY 1 HAVING day IS NOT NULL
 """
