@@ -56,41 +56,39 @@ def _first_failure(rules: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def validate_logs(rx: DataFrame, tx: DataFrame, snmp: DataFrame) -> DataFrame:
-    """Every bandwidth-manager log row with the first field rule it breaks (``reason`` null if none).
-
-    Keeps all original columns of each table inside ``row`` so failing rows
-    can be quarantined whole and passing rows passed on unchanged.
-    """
-    bad_date = parse_log_time("date").isNull()
-    no_session = F.col("ondemand_session_id").isNull()
-    rx_reason = _first_failure([
-        ("bad_date", bad_date), ("no_session", no_session), ("bad_mode", _not_in("mode", RX_MODES)),
-        ("bad_bitrate", (F.col("mode") != "teardown") & ~F.coalesce(F.col("bitrate").rlike(WHOLE_NUMBER), F.lit(False)))])
-    tx_reason = _first_failure([
-        ("bad_date", bad_date), ("no_session", no_session), ("bad_code", _not_in("code", TX_CODES))])
-    snmp_reason = _first_failure([("bad_date", bad_date), ("bad_state", _not_in("state", SNMP_STATES))])
-    parts = [
-        rx.select(F.lit("usrm_rx").alias("table_name"), "date", "ondemand_session_id", rx_reason.alias("reason"),
-                  F.to_json(F.struct(*rx.columns), {"ignoreNullFields": "false"}).alias("row")),
-        tx.select(F.lit("usrm_tx").alias("table_name"), "date", "ondemand_session_id", tx_reason.alias("reason"),
-                  F.to_json(F.struct(*tx.columns), {"ignoreNullFields": "false"}).alias("row")),
-        snmp.select(F.lit("gateway_snmp").alias("table_name"), "date",
-                    F.lit(None).cast("string").alias("ondemand_session_id"), snmp_reason.alias("reason"),
-                    F.to_json(F.struct(*snmp.columns), {"ignoreNullFields": "false"}).alias("row")),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+def broken_rule(table: str) -> Column:
+    """Name of the first field rule that a row of a bandwidth-manager log breaks; null if none."""
+    bad_date = ("bad_date", parse_log_time("date").isNull())
+    no_session = ("no_session", F.col("ondemand_session_id").isNull())
+    if table == "usrm_rx":
+        number = F.coalesce(F.col("bitrate").rlike(WHOLE_NUMBER), F.lit(False))
+        return _first_failure([bad_date, no_session, ("bad_mode", _not_in("mode", RX_MODES)),
+                               ("bad_bitrate", (F.col("mode") != "teardown") & ~number)])
+    if table == "usrm_tx":
+        return _first_failure([bad_date, no_session, ("bad_code", _not_in("code", TX_CODES))])
+    if table == "gateway_snmp":
+        return _first_failure([bad_date, ("bad_state", _not_in("state", SNMP_STATES))])
+    raise ValueError(f"no rules for {table}")
 
 
 def log_row_validation(rx: DataFrame, tx: DataFrame, snmp: DataFrame) -> DataFrame:
     """One row per log row that breaks a field rule, with the first rule broken."""
-    return validate_logs(rx, tx, snmp).where(F.col("reason").isNotNull()).select(
-        "table_name", "date", "ondemand_session_id", "reason")
-
-
-def quarantine(checked: DataFrame, dst: str, mode: str = "errorifexists") -> None:
-    """Write failing rows whole (as JSON text) with table name and reason, partitioned by table."""
-    checked.where(F.col("reason").isNotNull()).write.mode(mode).partitionBy("table_name").parquet(dst)
+    out = None
+    for table, df in (("usrm_rx", rx), ("usrm_tx", tx), ("gateway_snmp", snmp)):
+        session = F.col("ondemand_session_id") if table != "gateway_snmp" else F.lit(None).cast("string")
+        part = df.select(F.lit(table).alias("table_name"), "date", session.alias("ondemand_session_id"),
+                         broken_rule(table).alias("reason"))
+        out = part if out is None else out.unionByName(part)
+    return out.where(F.col("reason").isNotNull())
+
+
+def quarantine(df: DataFrame, table: str, dst: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the rows of a log that break a rule whole, with the rule as ``reason``, to
+    ``<dst>/table_name=<table>``; returns the other rows unchanged."""
+    reason = broken_rule(table)
+    df.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.mode(mode).parquet(
+        f"{dst.rstrip('/')}/table_name={table}")
+    return df.where(reason.isNull())
 
 
 def grant_request_reconciliation(grants: DataFrame, rx: DataFrame) -> DataFrame:

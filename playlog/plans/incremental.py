@@ -33,11 +33,6 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _days_between(first: str, last: str) -> list[str]:
-    a, b = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
-    return [(a + dt.timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
-
-
 def bandwidth_errors_for_day(rx: DataFrame, tx: DataFrame, snmp: DataFrame, day: str) -> DataFrame:
     """The bandwidth error report for refusals requested on ``day``, from logs of the day and its neighbours."""
     d = dt.date.fromisoformat(day)
@@ -51,24 +46,25 @@ def bandwidth_errors_for_day(rx: DataFrame, tx: DataFrame, snmp: DataFrame, day:
         F.lit(day).alias("day"), *BACKFILL_COLUMNS[1:])
 
 
-def backfill_bandwidth_errors(spark: SparkSession, store_root: str, out_root: str, days: list[str]) -> DataFrame:
-    """Rebuild the bandwidth error report day by day into ``<out_root>/report`` partitioned by day.
+def backfill_bandwidth_errors(spark: SparkSession, store_root: str, out_root: str, days: list[str],
+                              again: bool = False) -> DataFrame:
+    """Rebuild the bandwidth error report day by day into ``<out_root>/report``, one folder per day.
 
-    Completed days are recorded in ``<out_root>/progress``; a restart skips
-    them.  A day's partition is replaced whole (dynamic partition overwrite),
-    so re-running a day never doubles it.
+    Each day reads the logs of the day and its neighbours only. Completed days are recorded in
+    ``<out_root>/progress``; a restart skips them, unless ``again`` is set because their logs have changed.
+    A day's folder is replaced whole, also by no rows, so a re-run neither doubles a day nor leaves old rows.
     """
-    s = LogStore(spark, store_root)
     progress_path = f"{out_root.rstrip('/')}/progress"
     report_path = f"{out_root.rstrip('/')}/report"
-    done_df = _read_or_none(spark, progress_path)
+    done_df = None if again else _read_or_none(spark, progress_path)
     done = {r["day"] for r in done_df.select("day").distinct().collect()} if done_df is not None else set()
     for day in days:
         if day in done:
             continue
-        rows = bandwidth_errors_for_day(s["usrm_rx"], s["usrm_tx"], s["gateway_snmp"], day)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(report_path))
+        d = dt.date.fromisoformat(day)
+        s = LogStore(spark, store_root, (d - dt.timedelta(days=1)).isoformat(), (d + dt.timedelta(days=2)).isoformat())
+        rows = bandwidth_errors_for_day(s["usrm_rx"], s["usrm_tx"], s["gateway_snmp"], day).drop("day")
+        rows.write.mode("overwrite").parquet(f"{report_path}/day={day}")
         spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(progress_path)
     out = _read_or_none(spark, report_path)
     if out is None:
@@ -79,12 +75,10 @@ def backfill_bandwidth_errors(spark: SparkSession, store_root: str, out_root: st
 
 
 def log_days(df: DataFrame) -> list[str]:
-    """Every calendar day from the first to the last parsed day of a log."""
-    b = df.select(F.min(F.to_date(parse_log_time("date"))).alias("lo"),
-                  F.max(F.to_date(parse_log_time("date"))).alias("hi")).first()
-    if b is None or b["lo"] is None:
-        return []
-    return _days_between(b["lo"].isoformat(), b["hi"].isoformat())
+    """The calendar days on which a log has rows with a readable time."""
+    day = F.to_date(parse_log_time("date")).alias("day")
+    days = df.select(day).where("day BETWEEN DATE'1900-01-01' AND DATE'9998-12-31'").distinct().collect()
+    return sorted(r["day"].isoformat() for r in days)
 
 
 def daily_report_backfill_job(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from playlog.plans import bandwidth, exports, exports_sql
+from playlog.plans import bandwidth, exports, exports_sql, ondemand
 from playlog.schemas import schema_of
 from playlog.sources import convert, sinks
 from tests.compare import assert_same, rows_of_spark
+from tests.conftest import data_root
 
 
 def test_parquet_export_matches_reference_sql(spark, root):
@@ -36,7 +37,8 @@ def test_quoting_and_nulls_round_trip(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df.write.parquet(os.path.join(d, "t.parquet"))
     lines = convert.parquet_to_csv(spark, os.path.join(d, "t.parquet"), os.path.join(d, "t.csv"))
-    assert ";;" in {r.line for r in lines.collect()}
+    written = [r.line for r in lines.collect()]
+    assert ";;" in written and len(written) == len(rows)
     back = convert.read_exported(spark, os.path.join(d, "t.csv"), schema_of("gateway_snmp"))
     want = [tuple(None if v == "" else v for v in r) for r in rows]
     assert sorted(back.collect(), key=str) == sorted([tuple(r) for r in want], key=str)
@@ -119,3 +121,18 @@ def test_csv_to_parquet_reads_sidecar_schema(spark):
         fh.write("name STRING, n BIGINT")
     out = convert.csv_to_parquet(spark, os.path.join(d, "t.csv"), os.path.join(d, "t.parquet"))
     assert sorted(out.collect(), key=str) == sorted([("a", 1), ("b", None)], key=str)
+
+
+def test_published_report_reads_back_and_is_not_overwritten(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = ondemand.provider_bandwidth_report_job(spark, data_root("sf0.01"), "2026-03-28", look_ahead_days=1)
+    folder = sinks.publish_report(report, out, "provider", "2026-03-28", csv=True)
+    lines = [json.loads(r.value) for r in spark.read.text(f"{folder}/documents").collect()]
+    documents = [x for x in lines if "index" not in x]
+    assert len(documents) == len(lines) / 2 == report.count() > 0
+    types = json.loads(spark.read.text(f"{folder}/mapping").first().value)["mappings"]["properties"]
+    assert types["date"] == {"type": "date"} and types["bitrate_rx"] == {"type": "long"}
+    assert all(set(d) == set(types) for d in documents)
+    assert rows_of_spark(sinks.read_report_csv(spark, f"{folder}/data", report.schema)) == rows_of_spark(report)
+    with pytest.raises(Exception, match="(?i)exists"):
+        sinks.publish_report(report, out, "provider", "2026-03-28")

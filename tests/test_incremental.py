@@ -45,6 +45,25 @@ def test_backfill_day_window_keeps_outages_across_midnight(spark):
     assert rows_of_spark(got) == rows_of_spark(full)
 
 
+def test_backfill_again_replaces_a_changed_day(spark):
+    """A day whose requests are gone loses its rows; a row dated far ahead adds no days in between."""
+    logs = {t: LogStore(spark, data_root("sf0.01"))[t] for t in ("usrm_rx", "usrm_tx", "gateway_snmp")}
+    before, after, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    gone = "2026-03-29"
+    for t, df in logs.items():
+        df.write.parquet(f"{before}/{t}.parquet")
+        changed = df.where(raw_day("date") != gone) if t == "usrm_rx" else df
+        far = df.limit(1).withColumn("date", F.lit("9999-01-01 00:00:00.000"))
+        changed.union(far).write.parquet(f"{after}/{t}.parquet")
+    days = ["2026-03-28", gone]
+    first = rows_of_spark(incremental.backfill_bandwidth_errors(spark, before, out, days))
+    assert {r[0] for r in first} == set(days)
+    assert rows_of_spark(incremental.backfill_bandwidth_errors(spark, after, out, days)) == first
+    second = rows_of_spark(incremental.backfill_bandwidth_errors(spark, after, out, days, again=True))
+    assert {r[0] for r in second} == {"2026-03-28"}
+    assert len(incremental.log_days(LogStore(spark, after)["usrm_rx"])) < 12
+
+
 def test_outage_upsert_any_order_and_repeats(spark):
     root = data_root("odd")
     snmp = LogStore(spark, root)["gateway_snmp"]
