@@ -16,6 +16,7 @@ from playlog.functions.fields import bitrate_value, gateway_id
 from playlog.functions.time import epoch_micros, epoch_seconds, from_epoch_seconds, parse_log_time
 from playlog.operators.outages import outage_episodes, outage_intervals
 from playlog.operators.sweep import running_totals
+from playlog.operators.temporal import interval_join
 from playlog.plans.bandwidth import bandwidth_refusals
 from playlog.plans.common import LogStore
 from playlog.settings import DEFAULT, Settings
@@ -141,6 +142,36 @@ def refusal_rate_windows(rx: DataFrame, tx: DataFrame, minutes: int = WINDOW_MIN
         F.sum("req").cast("long").alias("requests"), F.sum("ref").cast("long").alias("refusals"))
 
 
+def outage_impact_report(rx: DataFrame, tx: DataFrame, snmp: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """What each gateway outage harmed: reservations active when it began and their bandwidth, how many of
+    those were cut off before it ended, and the sessions refused meanwhile."""
+    episodes = outage_episodes(outage_intervals(snmp)).select("rfgw_id", "start", "end")
+    res = reservation_lifetimes(rx, tx).where(F.col("rfgw_id").isNotNull())
+    loads = running_totals(reservation_deltas(res, "rfgw_id"), episodes.withColumn("t_us", epoch_micros(F.col("start"))),
+                           ["rfgw_id"], "t_us", ["active", "in_use_bps"], settings.bucket_seconds)
+    spans = episodes.select(F.col("rfgw_id").alias("gateway"), F.col("start").alias("began"), F.col("end").alias("over"),
+                            epoch_seconds(F.col("start")).alias("from_s"), (epoch_seconds(F.col("end")) + 1).alias("to_s"))
+
+    def during(points: DataFrame) -> DataFrame:
+        """Points (rfgw_id, t) with the outage that they fall into, at full precision."""
+        near = interval_join(points.withColumn("t_s", epoch_seconds(F.col("t"))), spans, ["rfgw_id"], ["gateway"],
+                             "t_s", "from_s", "to_s")
+        return near.where("began <= t AND t < over")
+
+    cut = during(res.select("rfgw_id", F.col("start").alias("reserved"), F.col("end").alias("t"))).where(
+        "reserved <= began AND began < t").groupBy("gateway", "began").agg(F.count("*").alias("cut_off"))
+    refusals = bandwidth_refusals(rx, tx, "unicast").select("rfgw_id", "ondemand_session_id", parse_log_time("date_rx").alias("t"))
+    refused = during(refusals).groupBy("gateway", "began").agg(
+        F.countDistinct("ondemand_session_id").alias("refused_sessions"))
+    out = loads
+    for harm in (cut, refused):
+        harm = harm.withColumnsRenamed({"gateway": "rfgw_id", "began": "start"})
+        out = out.join(harm, ["rfgw_id", "start"], "left")
+    return out.select("rfgw_id", "start", "end", F.col("active").alias("active_at_start"),
+                      F.col("in_use_bps").alias("bps_at_start"), F.coalesce("cut_off", F.lit(0)).alias("cut_off"),
+                      F.coalesce("refused_sessions", F.lit(0)).alias("refused_sessions"))
+
+
 # Jobs over a log store folder.
 
 def reservation_lifetimes_job(spark: SparkSession, root: str) -> DataFrame:
@@ -170,3 +201,8 @@ def outage_episodes_job(spark: SparkSession, root: str) -> DataFrame:
 def refusal_rate_windows_job(spark: SparkSession, root: str) -> DataFrame:
     s = LogStore(spark, root)
     return refusal_rate_windows(s["usrm_rx"], s["usrm_tx"])
+
+
+def outage_impact_report_job(spark: SparkSession, root: str) -> DataFrame:
+    s = LogStore(spark, root)
+    return outage_impact_report(s["usrm_rx"], s["usrm_tx"], s["gateway_snmp"])

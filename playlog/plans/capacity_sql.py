@@ -74,3 +74,17 @@ SELECT g AS rfgw_id, w AS window_start, count(*) FILTER (WHERE k = 0) AS request
        count(*) FILTER (WHERE k = 1) AS refusals
 FROM (SELECT * FROM req UNION ALL SELECT * FROM ref) WHERE g IS NOT NULL GROUP BY 1, 2
 """
+
+OUTAGE_IMPACT_REPORT_SQL = f"""
+WITH e AS ({OUTAGE_EPISODES_SQL}), r AS ({RESERVATION_LIFETIMES_SQL}), q AS ({REFUSALS})
+SELECT e.rfgw_id, e.start, e."end",
+       (SELECT count(*) FROM r WHERE r.rfgw_id = e.rfgw_id AND r.start <= e.start
+                                 AND (r."end" IS NULL OR r."end" > e.start)) AS active_at_start,
+       (SELECT coalesce(sum(r.bitrate_long), 0) FROM r WHERE r.rfgw_id = e.rfgw_id AND r.start <= e.start
+                                 AND (r."end" IS NULL OR r."end" > e.start)) AS bps_at_start,
+       (SELECT count(*) FROM r WHERE r.rfgw_id = e.rfgw_id AND r.start <= e.start
+                                 AND r."end" > e.start AND r."end" < e."end") AS cut_off,
+       (SELECT count(DISTINCT q.ondemand_session_id) FROM q WHERE q.rfgw_id = e.rfgw_id AND e.start <= {ts('q.date_rx')}
+                                 AND {ts('q.date_rx')} < e."end") AS refused_sessions
+FROM e
+"""

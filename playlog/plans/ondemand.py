@@ -137,6 +137,27 @@ def join_fanout_audit(grants: DataFrame, rx: DataFrame, tx: DataFrame) -> DataFr
         F.count("g_ondemand_session_id").alias("number")).orderBy(F.desc("number"))
 
 
+def session_join_fanout(assigned: DataFrame, tuning: DataFrame, vod_start: DataFrame,
+                        session_end: DataFrame) -> DataFrame:
+    """Rows that each assigned session turns into after joining its tuning spans, then its starts, then its ends.
+
+    The joins multiply, so the product of the counts tells the rows without making them.
+    """
+    def per_session(df: DataFrame, name: str, key: str = "session_id") -> DataFrame:
+        return df.groupBy(F.col(key).alias("session_id")).agg(F.count("*").alias(name))
+
+    out = per_session(assigned, "n")
+    parts = {"tuning": per_session(tuning_spans(tuning), "tuning", "sessionId_4v"),
+             "start": per_session(vod_start, "start"), "end": per_session(session_end, "end")}
+    number, chains = F.when(F.col("session_id").isNull(), 0).otherwise(F.col("n")), []
+    for chain, counts in parts.items():
+        out = out.join(counts, "session_id", "left")
+        number = number * F.coalesce(F.col(chain), F.lit(1))
+        chains.append(F.struct(F.lit(chain).alias("chain"), number.alias("number")))
+    return (out.select("session_id", F.explode(F.array(*chains)).alias("c")).select("c.chain", "session_id", "c.number")
+            .orderBy("chain", F.desc("number")))
+
+
 # Player matching.
 
 def players_of(player_setup: DataFrame, anchor: Column | None) -> DataFrame:
@@ -504,6 +525,11 @@ def join_fanout_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return join_fanout_audit(s["resource_grant"], s["usrm_rx"], s["usrm_tx"])
 
 
+def session_join_fanout_job(spark: SparkSession, root: str) -> DataFrame:
+    s = LogStore(spark, root)
+    return session_join_fanout(s["session_assign"], s["tuning"], s["vod_start"], s["session_end"])
+
+
 def player_setup_match_job(spark: SparkSession, root: str, anchor: str | None = None,
                            look_ahead_days: int | None = None) -> DataFrame:
     s = _day_store(spark, root, anchor, look_ahead_days)

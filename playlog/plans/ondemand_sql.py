@@ -291,3 +291,11 @@ SELECT p.date AS date_normal, {sec('p.date', 'local')} AS date_3av, p.streamer A
 FROM player_setup p LEFT JOIN session_assign a ON a.cseq = p.cseq
 WHERE {day('p.date')} = {first_day('player_setup')}
 """
+
+_SPANS = "SELECT session_id FROM tuning GROUP BY session_id, tsid, svcid, content_type"
+_TUNED = f"SELECT a.session_id FROM session_assign a LEFT JOIN ({_SPANS}) t ON t.session_id = a.session_id"
+_STARTED = f"SELECT c.session_id FROM ({_TUNED}) c LEFT JOIN vod_start v ON v.session_id = c.session_id"
+_ENDED = f"SELECT c.session_id FROM ({_STARTED}) c LEFT JOIN session_end e ON e.session_id = c.session_id"
+SESSION_JOIN_FANOUT_SQL = " UNION ALL ".join(
+    f"SELECT '{chain}' AS chain, session_id, count(session_id) AS number FROM ({rows}) GROUP BY session_id"
+    for chain, rows in (("tuning", _TUNED), ("start", _STARTED), ("end", _ENDED)))

@@ -10,6 +10,7 @@ CASES = [
     (capacity.refusal_congestion_check_job, sql.REFUSAL_CONGESTION_CHECK_SQL),
     (capacity.peak_concurrency_per_gateway_job, sql.PEAK_CONCURRENCY_PER_GATEWAY_SQL),
     (capacity.outage_episodes_job, sql.OUTAGE_EPISODES_SQL),
+    (capacity.outage_impact_report_job, sql.OUTAGE_IMPACT_REPORT_SQL),
     (capacity.refusal_rate_windows_job, sql.REFUSAL_RATE_WINDOWS_SQL),
 ]
 
