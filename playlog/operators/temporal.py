@@ -23,10 +23,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "__bucket"
+_W = "__width"
+# Each level of interval buckets is this many times as wide as the one below.
+_WIDER = 64
+_LEVELS = 6
 
 
-def _floor_div(x: Column, w: int) -> Column:
-    return ((x - F.pmod(x, F.lit(w))) / F.lit(w)).cast("long")
+def _floor_div(x: Column, w: int | Column) -> Column:
+    w = w if isinstance(w, Column) else F.lit(w)
+    return ((x - F.pmod(x, w)) / w).cast("long")
 
 
 def _keys_equal(lkeys: Sequence[str], rkeys: Sequence[str], lp: str, rp: str) -> Column:
@@ -70,18 +75,23 @@ def interval_join(points: DataFrame, intervals: DataFrame, point_keys: Sequence[
                   bucket_seconds: int = 60) -> DataFrame:
     """Inner join of each point with every interval of its key where ``start <= at < end``.
 
-    Intervals are split into time buckets so a long-lived or hot key never lands
-    in one task whole.  A null end or null time matches nothing.
+    Intervals are split into time buckets, so a long-lived or hot key never lands
+    in one task whole.  Longer intervals use wider buckets, so none is copied more
+    than about 64 times however far its end lies; points look into each width that
+    some interval uses.  A null end or null time matches nothing.
     """
-    w = bucket_seconds
+    widths = F.array(*(F.lit(bucket_seconds * _WIDER ** i).cast("long") for i in range(_LEVELS)))
     iv = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) > F.col(start)))
-    iv = iv.withColumn(_B + "_r", F.explode(F.sequence(_floor_div(F.col(start), w),
-                                                         _floor_div(F.col(end) - F.lit(1), w))))
-    pb = points.withColumn(_B, _floor_div(F.col(at), w))
+    fitting = F.filter(widths, lambda w: w * _WIDER >= F.col(end) - F.col(start))
+    iv = iv.withColumn(_W + "_r", F.coalesce(F.get(fitting, F.lit(0)), F.element_at(widths, -1)))
+    used = iv.select(F.collect_set(_W + "_r")).scalar()
+    iv = iv.withColumn(_B + "_r", F.explode(F.sequence(_floor_div(F.col(start), F.col(_W + "_r")),
+                                                         _floor_div(F.col(end) - F.lit(1), F.col(_W + "_r")))))
+    pb = points.withColumn(_W, F.explode(used)).withColumn(_B, _floor_div(F.col(at), F.col(_W)))
     cond = (_keys_equal(point_keys, interval_keys, "p", "i")
-            & (F.col(f"p.{_B}") == F.col(f"i.{_B}_r"))
+            & (F.col(f"p.{_W}") == F.col(f"i.{_W}_r")) & (F.col(f"p.{_B}") == F.col(f"i.{_B}_r"))
             & (F.col(f"i.{start}") <= F.col(f"p.{at}")) & (F.col(f"p.{at}") < F.col(f"i.{end}")))
-    return pb.alias("p").join(iv.alias("i"), cond, "inner").drop(_B, _B + "_r")
+    return pb.alias("p").join(iv.alias("i"), cond, "inner").drop(_B, _B + "_r", _W, _W + "_r")
 
 
 def asof_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],

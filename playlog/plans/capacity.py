@@ -107,16 +107,15 @@ def peak_concurrency_per_gateway(rx: DataFrame, tx: DataFrame, settings: Setting
 
     The level only changes at starts and ends, so a day's peak is the greatest
     level just after one of its event instants, or the level carried in at
-    midnight.  Days run from the first to the last local day of the requests.
+    midnight.  Only local days on which some request came have rows.
     """
     res = reservation_lifetimes(rx, tx).where(F.col("rfgw_id").isNotNull())
     deltas = reservation_deltas(res, "rfgw_id")
     instants = deltas.select("rfgw_id", "t_us").distinct()
     t = parse_log_time("date")
-    last_day = rx.where(t.isNotNull()).select(F.max(F.to_date(t))).scalar()
+    days = rx.where(t.isNotNull()).select(F.collect_set(F.to_date(t))).scalar()      # calendar days, so few
     gateways = res.groupBy("rfgw_id").agg(F.min(F.to_date("start")).alias("first_day"))
-    midnights = gateways.select("rfgw_id", F.explode(F.sequence("first_day", F.greatest("first_day", last_day)))
-                                .alias("day")).select(
+    midnights = gateways.withColumn("day", F.explode(days)).where("day >= first_day").select(
         "rfgw_id", epoch_micros(F.col("day").cast("timestamp_ntz")).alias("t_us"))
     queries = instants.unionByName(midnights).distinct()
     levels = running_totals(deltas, queries, ["rfgw_id"], "t_us", ["active", "in_use_bps"], settings.bucket_seconds)

@@ -42,12 +42,11 @@ GROUP BY q.qid, q.date_rx, q.ondemand_session_id, q.service_group, q.bitrate_rx
 
 PEAK_CONCURRENCY_PER_GATEWAY_SQL = f"""
 WITH res AS (SELECT * FROM ({RESERVATION_LIFETIMES_SQL}) WHERE rfgw_id IS NOT NULL),
-span AS (SELECT max(CAST({ts('date')} AS DATE)) AS hi FROM usrm_rx),
+days AS (SELECT DISTINCT CAST({ts('date')} AS DATE) AS d FROM usrm_rx WHERE {ts('date')} IS NOT NULL),
 g AS (SELECT rfgw_id, min(CAST(start AS DATE)) AS fd FROM res GROUP BY rfgw_id),
 inst AS (SELECT rfgw_id, start AS t FROM res
          UNION SELECT rfgw_id, "end" FROM res WHERE "end" IS NOT NULL
-         UNION SELECT g.rfgw_id, unnest(generate_series(CAST(g.fd AS TIMESTAMP), CAST(greatest(span.hi, g.fd) AS TIMESTAMP),
-                                                         INTERVAL 1 DAY)) FROM g, span),
+         UNION SELECT g.rfgw_id, CAST(days.d AS TIMESTAMP) FROM g JOIN days ON days.d >= g.fd),
 lv AS (SELECT i.rfgw_id, i.t, count(r.ondemand_session_id) AS a, coalesce(sum(r.bitrate_long), 0) AS b
        FROM inst i LEFT JOIN res r ON r.rfgw_id = i.rfgw_id AND r.start <= i.t AND (r."end" IS NULL OR i.t < r."end")
        GROUP BY i.rfgw_id, i.t)

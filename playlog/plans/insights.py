@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from playlog.functions.errors import OTHER, error_category
 from playlog.functions.fields import gateway_id
 from playlog.functions.time import epoch_seconds, from_epoch_seconds, parse_log_time
+from playlog.operators.outages import outage_episodes, outage_intervals, outage_seconds
 from playlog.operators.sweep import running_totals
+from playlog.operators.temporal import interval_join
 from playlog.plans.bandwidth import bandwidth_refusals
 from playlog.plans.capacity import reservation_deltas, reservation_lifetimes
 from playlog.plans.common import LogStore
@@ -38,18 +40,37 @@ def message_template(message: Column) -> Column:
     return F.trim(out)
 
 
-def failure_message_templates(tuning: DataFrame, min_failures: int = 1) -> DataFrame:
-    """Templates of the failure messages no fixed rule recognises, most frequent first.
+def learned_templates(masked: DataFrame, variety: int = 8) -> DataFrame:
+    """Distinct ``masked`` messages with their ``template``, in which variable words are ``<word>``.
 
-    One row per template with the number of failures, distinct messages and
-    cards, the first and last time seen, the statuses involved and one example
-    message; frequent templates are candidates for new error categories.
+    A word is variable if at least ``variety`` different words stand in its place, between the same
+    neighbours, in messages of as many words. The data decide, so names without digits are found too.
+    """
+    words = masked.select("masked").distinct().withColumn("words", F.split("masked", " "))
+    near = lambda i, by: F.coalesce(F.get("words", i + by), F.lit(""))
+    slots = words.select("masked", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"), "words").select(
+        "masked", "n", "at", "word", near(F.col("at"), -1).alias("before"), near(F.col("at"), 1).alias("after"))
+    place = ["n", "at", "before", "after"]
+    open_ = slots.select(*place, "word").distinct().groupBy(*place).agg(F.count("*").alias("variety")).where(
+        F.col("variety") >= variety)
+    part = F.struct("at", F.when(F.col("variety").isNull(), F.col("word")).otherwise("<word>").alias("word"))
+    return slots.join(open_, place, "left").groupBy("masked").agg(F.sort_array(F.collect_list(part)).alias("parts")).select(
+        "masked", F.array_join("parts.word", " ").alias("template"))
+
+
+def failure_message_templates(tuning: DataFrame, min_failures: int = 1, variety: int = 8) -> DataFrame:
+    """Templates of the failure messages that no fixed rule recognises.
+
+    Numbers, addresses and quoted parts are masked first; other variable words are learned from the
+    messages. One row per template with the number of failures, distinct messages and cards, the first
+    and last time seen, the statuses involved and one example message; frequent templates are
+    candidates for new error categories.
     """
     t = tuning.where((F.lower(F.col("error")) == "true") & F.col("x_srm_error_message").isNotNull())
     t = t.where(error_category("x_srm_error_message") == OTHER)
-    t = t.select(message_template(F.col("x_srm_error_message")).alias("template"), "x_srm_error_message",
+    t = t.select(message_template(F.col("x_srm_error_message")).alias("masked"), "x_srm_error_message",
                  "code_http", "client_id", parse_log_time("date").alias("t"))
-    agg = t.groupBy("template").agg(
+    agg = t.join(learned_templates(t, variety), "masked").groupBy("template").agg(
         F.count(F.lit(1)).alias("failures"), F.countDistinct("x_srm_error_message").alias("messages"),
         F.countDistinct("client_id").alias("clients"), F.min("t").alias("first_seen"), F.max("t").alias("last_seen"),
         F.sort_array(F.collect_set("code_http")).alias("statuses"), F.min("x_srm_error_message").alias("example"))
@@ -61,16 +82,19 @@ def failure_message_templates(tuning: DataFrame, min_failures: int = 1) -> DataF
 HOUR_US = 3_600_000_000
 
 
+def _hour(seconds: Column) -> Column:
+    return from_epoch_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def hourly_peaks(rx: DataFrame, tx: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per gateway and local hour: peak reservations and peak reserved bitrate at any instant of the hour."""
+    """Per gateway and local hour: peak reservations and peak reserved bitrate at any instant of the hour.
+    Only hours in which some request came have rows."""
     res = reservation_lifetimes(rx, tx).where(F.col("rfgw_id").isNotNull())
     deltas = reservation_deltas(res, "rfgw_id")
-    t = parse_log_time("date")
-    hi = rx.where(t.isNotNull()).select(F.max(epoch_seconds(t))).scalar()
+    s = epoch_seconds(parse_log_time("date"))
+    hours = rx.where(s.isNotNull()).select(F.collect_set(s - F.pmod(s, F.lit(3600)))).scalar()
     first = res.groupBy("rfgw_id").agg(F.min(epoch_seconds(F.col("start"))).alias("first_s"))
-    hour_starts = first.select("rfgw_id", F.explode(F.sequence(
-        F.col("first_s") - F.pmod(F.col("first_s"), F.lit(3600)),
-        F.greatest(F.col("first_s"), hi), F.lit(3600))).alias("h_s")).select(
+    hour_starts = first.withColumn("h_s", F.explode(hours)).where("h_s > first_s - 3600").select(
         "rfgw_id", (F.col("h_s") * F.lit(1_000_000)).alias("t_us"))
     queries = deltas.select("rfgw_id", "t_us").unionByName(hour_starts).distinct()
     levels = running_totals(deltas, queries, ["rfgw_id"], "t_us", ["active", "in_use_bps"], settings.bucket_seconds)
@@ -79,49 +103,62 @@ def hourly_peaks(rx: DataFrame, tx: DataFrame, settings: Settings = DEFAULT) ->
         F.max("active").alias("peak_active"), F.max("in_use_bps").alias("peak_bps"))
 
 
-def hourly_refusals(rx: DataFrame, tx: DataFrame) -> DataFrame:
-    """Per gateway and local hour: unicast requests and refusals."""
-    t = parse_log_time("date")
-    reqs = rx.where((F.col("mode") == "unicast") & t.isNotNull()).select(
-        gateway_id("service_group").alias("rfgw_id"), from_epoch_seconds(
-            epoch_seconds(t) - F.pmod(epoch_seconds(t), F.lit(3600))).alias("hour"), F.lit(1).alias("req"),
-        F.lit(0).alias("ref"))
-    rt = parse_log_time("date_rx")
-    refs = bandwidth_refusals(rx, tx).where(rt.isNotNull()).select(
-        "rfgw_id", from_epoch_seconds(epoch_seconds(rt) - F.pmod(epoch_seconds(rt), F.lit(3600))).alias("hour"),
-        F.lit(0).alias("req"), F.lit(1).alias("ref"))
-    return reqs.unionByName(refs).where(F.col("rfgw_id").isNotNull()).groupBy("rfgw_id", "hour").agg(
-        F.sum("req").cast("long").alias("requests"), F.sum("ref").cast("long").alias("refusals"))
-
-
-def gateway_demand_forecast(rx: DataFrame, tx: DataFrame, decay: float = 0.5,
-                            settings: Settings = DEFAULT) -> DataFrame:
+def hourly_refusals(rx: DataFrame, tx: DataFrame, snmp: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per gateway and local hour: unicast requests and refusals, both without those made while the
+    gateway was in an outage, as an outage says nothing about demand."""
+    asked = rx.where(F.col("mode") == "unicast").select(
+        gateway_id("service_group").alias("rfgw_id"), epoch_seconds(parse_log_time("date")).alias("at_s"),
+        F.lit(1).alias("requests"), F.lit(0).alias("refusals"))
+    refused = bandwidth_refusals(rx, tx).select(
+        "rfgw_id", epoch_seconds(parse_log_time("date_rx")).alias("at_s"), F.lit(0).alias("requests"), F.lit(1).alias("refusals"))
+    seconds = asked.unionByName(refused).where("rfgw_id IS NOT NULL AND at_s IS NOT NULL").groupBy("rfgw_id", "at_s").agg(
+        F.sum("requests").alias("requests"), F.sum("refusals").alias("refusals"))
+    down = outage_seconds(outage_episodes(outage_intervals(snmp)).withColumnsRenamed({"start": "date_down", "end": "date_up"})) \
+        .select(F.col("rfgw_id").alias("gateway"), "down_s", "up_s")
+    out = interval_join(seconds, down, ["rfgw_id"], ["gateway"], "at_s", "down_s", "up_s").select("rfgw_id", "at_s").distinct()
+    return seconds.join(out, ["rfgw_id", "at_s"], "left_anti").groupBy("rfgw_id", _hour(F.col("at_s")).alias("hour")).agg(
+        F.sum("requests").alias("requests"), F.sum("refusals").alias("refusals"))
+
+
+DECAYS = (0.25, 0.5, 0.75, 1.0)
+
+
+def gateway_demand_forecast(rx: DataFrame, tx: DataFrame, snmp: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Next-day hourly forecast per gateway of peak reserved bitrate, peak reservations and refusal risk.
 
-    The day after the last day of the request log is forecast hour by hour
-    from the same hour of every earlier day, each day weighted by
-    ``decay ** age`` (age 0 for the last day).  Refusal risk is the weighted
-    refusals per request, with one pseudo refusal in two pseudo requests so
-    quiet hours are not certain.
+    An hour's forecast is the mean of the same hour of earlier days, each weighted by ``decay ** age``.
+    Each gateway's ``decay`` is the one that would have forecast its last day best from the days before;
+    ``held_out_error`` is the error of that trial as a share of the day's actual bitrate, null if there
+    is nothing to compare. Refusal risk is the weighted refusals per request outside outages, with one
+    pseudo refusal in two pseudo requests so that quiet hours are not certain.
     """
     peaks = hourly_peaks(rx, tx, settings)
-    counts = hourly_refusals(rx, tx)
-    hist = peaks.join(counts, ["rfgw_id", "hour"], "full").select(
-        "rfgw_id", F.to_date("hour").alias("day"), F.hour("hour").alias("hour"),
-        F.coalesce("peak_bps", F.lit(0)).alias("peak_bps"), F.coalesce("peak_active", F.lit(0)).alias("peak_active"),
-        F.coalesce("requests", F.lit(0)).alias("requests"), F.coalesce("refusals", F.lit(0)).alias("refusals"))
+    counts = hourly_refusals(rx, tx, snmp, settings)
     t = parse_log_time("date")
     last_day = rx.where(t.isNotNull()).select(F.max(F.to_date(t))).scalar()
-    w = F.pow(F.lit(decay), F.datediff(last_day, F.col("day")).cast("double"))
-    weighted = hist.withColumn("w", w)
-    return weighted.groupBy("rfgw_id", "hour").agg(
-        (F.sum(F.col("w") * F.col("peak_bps")) / F.sum("w")).alias("expected_peak_bps"),
-        (F.sum(F.col("w") * F.col("peak_active")) / F.sum("w")).alias("expected_peak_active"),
-        ((F.sum(F.col("w") * F.col("refusals")) + F.lit(1.0)) / (F.sum(F.col("w") * F.col("requests")) + F.lit(2.0)))
-        .alias("refusal_risk"),
-        F.countDistinct("day").alias("history_days")).select(
-        "rfgw_id", F.date_add(last_day, 1).alias("forecast_day"), "hour", "expected_peak_bps",
-        "expected_peak_active", "refusal_risk", "history_days")
+    numbers = ["peak_bps", "peak_active", "requests", "refusals"]
+    hist = peaks.join(counts, ["rfgw_id", "hour"], "full").select(
+        "rfgw_id", F.hour("hour").alias("hour"), F.datediff(last_day, F.to_date("hour")).alias("age"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in numbers))
+
+    # For each candidate decay the weighted sums over all days, and over all but the last one.
+    tried = hist.withColumn("decay", F.explode(F.array(*map(F.lit, DECAYS)))).withColumn("w", F.pow("decay", F.col("age")))
+    earlier = F.when(F.col("age") > 0, F.col("w"))
+    sums = tried.groupBy("rfgw_id", "hour", "decay").agg(
+        F.sum("w").alias("w"), *(F.sum(F.col("w") * F.col(c)).alias(c) for c in numbers), F.count("*").alias("history_days"),
+        (F.sum(earlier * F.col("peak_bps")) / F.sum(earlier)).alias("trial"),
+        F.max(F.when(F.col("age") == 0, F.col("peak_bps"))).alias("actual"))
+    missed = F.when(F.col("actual").isNotNull(), F.abs(F.col("trial") - F.col("actual")))
+    errors = sums.groupBy("rfgw_id", "decay").agg(
+        F.try_divide(F.sum(missed), F.sum(F.when(missed.isNotNull(), F.col("actual")))).alias("error"))
+    best = errors.groupBy("rfgw_id").agg(F.min(F.struct(
+        F.col("error").isNull().alias("unknown"), "error", F.abs(F.col("decay") - 0.5).alias("far"), "decay")).alias("best")) \
+        .select("rfgw_id", "best.decay", F.col("best.error").alias("held_out_error"))
+    return sums.join(best, ["rfgw_id", "decay"]).select(
+        "rfgw_id", F.date_add(last_day, 1).alias("forecast_day"), "hour",
+        (F.col("peak_bps") / F.col("w")).alias("expected_peak_bps"),
+        (F.col("peak_active") / F.col("w")).alias("expected_peak_active"),
+        ((F.col("refusals") + 1.0) / (F.col("requests") + 2.0)).alias("refusal_risk"), "history_days", "decay", "held_out_error")
 
 
 def failure_message_templates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -130,4 +167,4 @@ def failure_message_templates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def gateway_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     s = LogStore(spark, root)
-    return gateway_demand_forecast(s["usrm_rx"], s["usrm_tx"])
+    return gateway_demand_forecast(s["usrm_rx"], s["usrm_tx"], s["gateway_snmp"])

@@ -1,6 +1,4 @@
 import datetime as dt
-import re
-from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -8,16 +6,28 @@ from playlog.functions.errors import ERROR_RULES
 from playlog.plans import insights
 from playlog.plans.common import LogStore
 from playlog.plans.capacity import reservation_lifetimes
-from playlog.plans.bandwidth import bandwidth_refusals
 from playlog.schemas import schema_of
 from tests.conftest import data_root
 
 
-def _template(msg):
-    out = msg
-    for pattern, token in insights.TEMPLATE_MASKS:
-        out = re.sub(pattern, token, out)
-    return out.strip()
+def test_templates_learn_variable_words(spark):
+    """Names without digits become a placeholder; words that seldom change stay."""
+    # Failure messages made up for the test.
+    towns = ["Lyon", "Nantes", "Lille", "Brest", "Dijon", "Tours", "Metz", "Nice", "Pau", "Caen"]
+    texts = [f"No route to {town} from hub" for town in towns] * 2 + ["Disk full", "Disk gone", "No route to 12 from hub", None]
+    rows = [(f"2026-03-28 10:00:{i:02d}.000", "500", "TRUE", text, f"box{i}") for i, text in enumerate(texts)]
+    rows += [("2026-03-28 10:00:00.000", "500", "false", "Disk full", "box"), ("2026-03-28 10:00:00.000", "500", "true", "Not Found", "box")]
+    tuning = spark.createDataFrame(rows, "date string, code_http string, error string, x_srm_error_message string, client_id string")
+    got = {r.template: (r.failures, r.messages) for r in insights.failure_message_templates(tuning).collect()}
+    assert got == {"No route to <word> from hub": (21, 11), "Disk full": (1, 1), "Disk gone": (1, 1)}
+
+
+def test_templates_keep_every_unknown_failure(spark):
+    root = data_root("sf0.01")
+    tuning = LogStore(spark, root)["tuning"]
+    want = sum(1 for r in tuning.select("error", "x_srm_error_message").collect()
+               if (r.error or "").lower() == "true" and r.x_srm_error_message is not None and _is_other(r.x_srm_error_message))
+    assert sum(r.failures for r in insights.failure_message_templates(tuning).collect()) == want > 0
 
 
 def _is_other(msg):
@@ -26,20 +36,6 @@ def _is_other(msg):
     return not any(needle in msg for needle, _ in ERROR_RULES)
 
 
-def test_templates_match_brute_force(spark):
-    root = data_root("sf0.01")
-    tuning = LogStore(spark, root)["tuning"]
-    rows = tuning.select("error", "x_srm_error_message").collect()
-    want = defaultdict(int)
-    for r in rows:
-        if r.error is not None and r.error.lower() == "true" and r.x_srm_error_message is not None \
-                and _is_other(r.x_srm_error_message):
-            want[_template(r.x_srm_error_message)] += 1
-    got = {r.template: r.failures for r in insights.failure_message_templates(tuning).collect()}
-    assert got == dict(want)
-    assert len(got) >= 1
-
-
 def test_template_masks_variable_parts(spark):
     # Invented failure messages for the test.
     msgs = ["Stream 12 failed on 10.1.2.3:554 for session 'abc def'",
@@ -51,36 +47,30 @@ def test_template_masks_variable_parts(spark):
     assert "12" not in got[0] and "10.1.2.3" not in got[0] and "abc" not in got[0]
 
 
-def test_forecast_matches_brute_force(spark):
-    root = data_root("sf0.01")
-    s = LogStore(spark, root)
-    fc = insights.gateway_demand_forecast(s["usrm_rx"], s["usrm_tx"]).collect()
-    peaks = insights.hourly_peaks(s["usrm_rx"], s["usrm_tx"]).collect()
-    counts = insights.hourly_refusals(s["usrm_rx"], s["usrm_tx"]).collect()
-    last = fc[0].forecast_day - dt.timedelta(days=1)
-    hist = defaultdict(lambda: [0, 0, 0, 0])
-    for r in peaks:
-        hist[(r.rfgw_id, r.hour)][0] = r.peak_bps
-        hist[(r.rfgw_id, r.hour)][1] = r.peak_active
-    for r in counts:
-        hist[(r.rfgw_id, r.hour)][2] = r.requests
-        hist[(r.rfgw_id, r.hour)][3] = r.refusals
-    agg = defaultdict(lambda: [0.0, 0.0, 0.0, 0.0, 0.0, set()])
-    for (g, h), (bps, act, req, ref) in hist.items():
-        w = 0.5 ** (last - h.date()).days
-        a = agg[(g, h.hour)]
-        a[0] += w * bps
-        a[1] += w * act
-        a[2] += w * req
-        a[3] += w * ref
-        a[4] += w
-        a[5].add(h.date())
-    assert len(fc) == len(agg)
-    for r in fc:
-        a = agg[(r.rfgw_id, r.hour)]
-        assert abs(r.expected_peak_bps - a[0] / a[4]) <= 1e-6 * max(1, a[0])
-        assert abs(r.refusal_risk - (a[3] + 1) / (a[2] + 2)) < 1e-9
-        assert r.history_days == len(a[5])
+def test_forecast_follows_the_better_decay_and_ignores_outages(spark):
+    """Steady growth is best forecast from the latest days; refusals in an outage are no congestion."""
+    # Made-up sessions: on day d, gateway A_U carries d * 1000 bits a second from 10:00 to 10:30.
+    rx, tx = [], []
+    for day in range(1, 6):
+        at = lambda clock: f"2026-03-{day:02d} {clock}.000"
+        rx += [(at("10:00:00"), "unicast", f"s{day}", "A_U.001", str(day * 1000)), (at("10:30:00"), "teardown", f"s{day}", "A_U.001", None),
+               (at("10:40:00"), "unicast", f"r{day}", "A_U.001", "5000")]
+        tx += [(f"s{day}", "reservation", "200 OK", "1"), (f"r{day}", "error", "453 Not Enough Bandwidth", "1")]
+    requests = spark.createDataFrame([(*r, "ip", "1") for r in rx], "date string, mode string, ondemand_session_id string, "
+                                     "service_group string, bitrate string, ip_rfgw string, port_rfgw string")
+    replies = spark.createDataFrame(tx, "ondemand_session_id string, code string, code_http string, cseq string")
+    traps = lambda days: spark.createDataFrame(
+        [(f"2026-03-{d:02d} 10:{m}:00.000", "A_U", s) for d in days for m, s in (("35", "Alarm"), ("45", "OK"))] or [(None, None, None)],
+        "date string, object string, state string")
+    calm, = insights.gateway_demand_forecast(requests, replies, traps([])).where("hour = 10").collect()
+    assert (calm.forecast_day, calm.history_days, calm.decay) == (dt.date(2026, 3, 6), 5, 0.25)
+    weights = [0.25 ** age for age in range(5)]
+    assert abs(calm.expected_peak_bps - sum(w * b for w, b in zip(weights, (5000, 4000, 3000, 2000, 1000))) / sum(weights)) < 1e-6
+    trial = sum(w * b for w, b in zip(weights, (4000, 3000, 2000, 1000))) / sum(weights[:4])
+    assert abs(calm.held_out_error - (5000 - trial) / 5000) < 1e-9
+    assert calm.refusal_risk > 0.4
+    down, = insights.gateway_demand_forecast(requests, replies, traps(range(1, 6))).where("hour = 10").collect()
+    assert down.refusal_risk < 0.35 and down.expected_peak_bps == calm.expected_peak_bps
 
 
 def test_hourly_peaks_against_instant_scan(spark):

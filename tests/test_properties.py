@@ -79,6 +79,15 @@ def test_interval_join(spark, lrows, ivs):
     assert got == want
 
 
+def test_interval_join_with_far_ends(spark):
+    """Intervals of a second, a week and 8,000 years meet the same points without a copy for each minute."""
+    far = 253_000_000_000
+    points = spark.createDataFrame([(i, "a", s) for i, s in enumerate((5, 400_000, far - 1, far))], "lid int, lk string, ls long")
+    spans = spark.createDataFrame([(0, "a", 5, 6), (1, "a", 0, 604_800), (2, "a", 0, far)], "iid int, ik string, st long, en long")
+    out = interval_join(points, spans, ["lk"], ["ik"], "ls", "st", "en")
+    assert sorted((r.lid, r.iid) for r in out.collect()) == [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["G1", "G2"]), st.integers(0, 40),
                           st.sampled_from(["Alarm", "OK", "Warning", None])), max_size=30))
