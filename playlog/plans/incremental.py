@@ -9,21 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from playlog.functions.time import parse_log_time, raw_day
-from playlog.operators.outages import outage_intervals
+from playlog.functions.time import local_time, parse_log_time, raw_day
+from playlog.operators.outages import ALARM, outage_intervals
 from playlog.plans.bandwidth import bandwidth_error_report
 from playlog.plans.common import LogStore
 from playlog.session import fresh_folder
 
 BACKFILL_COLUMNS = ["day", "date", "rfgw_id", "ondemand_session_id", "date_down", "date_up", "bw_real_error"]
-# Number of hash buckets the outage table is split into by gateway.
-OUTAGE_BUCKETS = 16
-OUTAGE_SCHEMA = "rfgw_id string, date_down timestamp_ntz, date_up timestamp_ntz, bucket int"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -88,67 +86,97 @@ def daily_report_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     return backfill_bandwidth_errors(spark, root, out, days)
 
 
+def _moment(ts: str, state: Column) -> Column:
+    """Position of a trap in its gateway's order."""
+    return F.struct(F.col(ts).alias("ts"), state.alias("state"))
+
+
 class OutageTable:
-    """An outage table kept up to date one day of traps at a time.
-
-    ``<root>/traps`` stores the traps of every processed day, partitioned by
-    gateway bucket and day, replaced whole when a day is processed again; it
-    also holds the open alarms still waiting for their clearing trap.
-    ``<root>/intervals/v=<n>`` are versions of the table, partitioned by
-    gateway bucket; processing a day recomputes only the buckets of gateways
-    that day touches, and ``<root>/current`` names the live version.
+    """An outage table kept up to date one day of traps at a time, at the cost of that day.
+
+    Any trap but an alarm ends a run of alarms, so a day's traps can only change the pairs between the
+    gateway's last such trap before them and its first one after them. A small summary of each gateway
+    and day finds these two; only the traps between them are read and paired again. An open alarm
+    waits among the stored traps until the day with its clearing trap comes.
+
+    ``<root>/commits`` lists which folder holds each day's traps, summary and outages. A day's new folders
+    take effect together, once its commit is written; after a stop before that, run the day again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = OUTAGE_BUCKETS):
+    SCHEMAS = {"traps": "date string, object string, state string",
+               "summary": "object string, day string, first struct<ts:timestamp_ntz,state:string>, last struct<ts:timestamp_ntz,"
+                          "state:string>, first_reset struct<ts:timestamp_ntz,state:string>, last_reset struct<ts:timestamp_ntz,state:string>",
+               "outages": "rfgw_id string, date_down timestamp_ntz, date_up timestamp_ntz"}
+    COMMIT = "version long, kind string, day string, path string"
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
 
-    def _bucket(self, col: str):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+    def _live(self) -> tuple[int, dict[str, dict[str, str]]]:
+        """Last version, and by kind the current folder of each day."""
+        live: dict[str, dict[str, str]] = {kind: {} for kind in self.SCHEMAS}
+        commits = _read_or_none(self.spark, f"{self.root}/commits")
+        rows = [] if commits is None else sorted(commits.collect(), key=lambda r: r["version"])      # a few per day
+        for r in rows:
+            live[r["kind"]][r["day"]] = r["path"]
+        return (rows[-1]["version"] if rows else 0), live
 
-    def _current(self) -> str | None:
-        cur = _read_or_none(self.spark, f"{self.root}/current")
-        if cur is None:
-            return None
-        return cur.orderBy(F.desc("version")).first()["path"]
+    def _read(self, kind: str, paths: Iterable[str | None]) -> DataFrame:
+        paths = [p for p in paths if p]
+        schema = self.SCHEMAS[kind]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def table(self) -> DataFrame:
-        cur = self._current()
-        if cur is None:
-            return self.spark.createDataFrame([], "rfgw_id string, date_down timestamp_ntz, date_up timestamp_ntz")
-        return self.spark.read.schema(OUTAGE_SCHEMA).parquet(cur).select("rfgw_id", "date_down", "date_up")
+        return self._read("outages", self._live()[1]["outages"].values())
 
     def process_day(self, snmp: DataFrame, day: str) -> None:
-        traps = snmp.where(raw_day("date") == F.lit(day)).select(
-            "date", "object", "state", self._bucket("object").alias("bucket"), F.lit(day).alias("day"))
-        traps_path = f"{self.root}/traps"
-        # Every bucket the day touched before or touches now is recomputed.
-        before = _read_or_none(self.spark, traps_path)
-        old = [] if before is None else [r["bucket"] for r in before.where(F.col("day") == day)
-                                         .select("bucket").distinct().collect()]
-        (traps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "day").parquet(traps_path))
-        touched = sorted(set(old) | {r["bucket"] for r in traps.select("bucket").distinct().collect()})
-        stored = self.spark.read.parquet(traps_path)
-        fresh = outage_intervals(stored.where(F.col("bucket").isin(touched))).withColumn(
-            "bucket", self._bucket("rfgw_id"))
-        cur = self._current()
-        kept = None if cur is None else self.spark.read.schema(OUTAGE_SCHEMA).parquet(cur).where(
-            ~F.col("bucket").isin(touched))
-        new = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
-        path = f"{self.root}/intervals/v={uuid.uuid4().hex[:12]}"
-        new.write.mode("errorifexists").partitionBy("bucket").parquet(path)
-        version = 0 if cur is None else self.spark.read.parquet(f"{self.root}/current").agg(
-            F.max("version")).first()[0] + 1
-        self.spark.createDataFrame([(version, path)], "version long, path string").write.mode("append").parquet(
-            f"{self.root}/current")
+        """Take in the traps of ``day``, in place of those it had before."""
+        version, live = self._live()
+        folder = f"{self.root}/{uuid.uuid4().hex[:12]}"
+        new = {kind: f"{folder}/{kind}" for kind in self.SCHEMAS}
+        snmp.where(raw_day("date") == day).select("date", "object", "state").write.parquet(new["traps"])
+        at, reset = _moment("ts", F.col("state")), F.col("state") != ALARM
+        timed = lambda traps: traps.withColumn("ts", local_time("date", "local")).where(
+            "object IS NOT NULL AND state IS NOT NULL AND ts IS NOT NULL")
+        timed(self._read("traps", [new["traps"]])).groupBy("object").agg(
+            F.lit(day).alias("day"), F.min(at).alias("first"), F.max(at).alias("last"),
+            F.min(F.when(reset, at)).alias("first_reset"), F.max(F.when(reset, at)).alias("last_reset")).write.parquet(new["summary"])
+
+        # The stretch of each gateway that the day's old and new traps can change.
+        changed = self._read("summary", [new["summary"], live["summary"].get(day)]).groupBy("object").agg(
+            F.min("first").alias("lo"), F.max("last").alias("hi"))
+        others = self._read("summary", [p for d, p in live["summary"].items() if d != day])
+        near = changed.join(others, "object", "left")
+        stretch = near.groupBy("object").agg(
+            F.max(F.when(F.col("last_reset") < F.col("lo"), F.col("last_reset"))).alias("after"),
+            F.min(F.when(F.col("first_reset") > F.col("hi"), F.col("first_reset"))).alias("until"))
+        stretch.write.parquet(f"{folder}/stretch")
+        stretch = self.spark.read.schema(stretch.schema).parquet(f"{folder}/stretch")
+        inside = lambda t: (F.col("after").isNull() | (t > F.col("after"))) & (F.col("until").isNull() | (t <= F.col("until")))
+        touched = others.join(stretch, "object").where(
+            (F.col("after").isNull() | (F.col("last") > F.col("after"))) & (F.col("until").isNull() | (F.col("first") <= F.col("until"))))
+        days = {r["day"] for r in touched.select("day").distinct().collect()} | {day}
+
+        traps = self._read("traps", [new["traps"], *(live["traps"].get(d) for d in days - {day})])
+        again = timed(traps).join(stretch, "object").where(inside(at)).select("date", "object", "state")
+        down = _moment("date_down", F.lit(ALARM))
+        kept = self._read("outages", [live["outages"].get(d) for d in days]).join(
+            stretch.withColumnRenamed("object", "rfgw_id").where("rfgw_id IS NOT NULL").withColumn("hit", F.lit(True)), "rfgw_id", "left") \
+            .where(F.col("hit").isNull() | ~inside(down)).select("rfgw_id", "date_down", "date_up")
+        rows = kept.unionByName(outage_intervals(again)).withColumn("day", F.date_format("date_down", "yyyy-MM-dd"))
+        rows.write.partitionBy("day").parquet(new["outages"])
+        filled = {r["day"] for r in self.spark.read.schema(self.SCHEMAS["outages"] + ", day string").parquet(new["outages"])
+                  .select("day").distinct().collect()}
+        commit = [(version + 1, kind, day, new[kind]) for kind in ("traps", "summary")]
+        commit += [(version + 1, "outages", d, f"{new['outages']}/day={d}" if d in filled else None) for d in sorted(days | filled)]
+        self.spark.createDataFrame(commit, self.COMMIT).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
 
 def outage_interval_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Process every day of the trap log, newest first and the newest again, and return the table."""
     snmp = LogStore(spark, root)["gateway_snmp"]
-    days = [r["d"] for r in snmp.select(raw_day("date").alias("d")).distinct().orderBy(F.desc("d")).collect()]
+    days = sorted((r["d"] for r in snmp.where("date IS NOT NULL").select(raw_day("date").alias("d")).distinct().collect()), reverse=True)
     table = OutageTable(spark, fresh_folder(spark, "outage-table"))
     for day in days + days[:1]:
         table.process_day(snmp, day)

@@ -68,7 +68,7 @@ def test_outage_upsert_any_order_and_repeats(spark):
     root = data_root("odd")
     snmp = LogStore(spark, root)["gateway_snmp"]
     days = sorted(r["d"] for r in snmp.select(raw_day("date").alias("d")).distinct().collect())
-    table = incremental.OutageTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), buckets=4)
+    table = incremental.OutageTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     order = days[1::2] + days[::2]
     for i, d in enumerate(order):
         table.process_day(snmp, d)
@@ -80,6 +80,25 @@ def test_outage_upsert_any_order_and_repeats(spark):
     assert rows_of_spark(table.table()) == before
 
 
+def test_outage_upsert_reads_only_days_it_can_change(spark):
+    """A changed day replaces its own outages and that of the night before, and leaves other days' files."""
+    # Made-up traps: one outage each noon, and one over midnight from the 3rd to the 4th.
+    trap = lambda day, clock, state: (f"2026-03-{day:02d} {clock}:00.000", "A_U", state)
+    rows = [trap(d, clock, s) for d in range(1, 7) for clock, s in (("12:00", "Alarm"), ("12:05", "OK"))]
+    rows += [trap(3, "23:50", "Alarm"), trap(4, "00:10", "OK")]
+    frame = lambda rows: spark.createDataFrame(rows, "date string, object string, state string")
+    table = incremental.OutageTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for day in (1, 2, 3, 5, 6, 4):
+        table.process_day(frame(rows), f"2026-03-{day:02d}")
+    assert rows_of_spark(table.table()) == rows_of_spark(outage_intervals(frame(rows)))
+    before = table._live()[1]["outages"]
+    fewer = [r for r in rows if not r[0].startswith("2026-03-04 00")]
+    table.process_day(frame(fewer), "2026-03-04")
+    assert rows_of_spark(table.table()) == rows_of_spark(outage_intervals(frame(fewer)))
+    after = table._live()[1]["outages"]
+    assert {d for d in after if after[d] != before.get(d)} <= {"2026-03-03", "2026-03-04", "2026-03-05"}
+
+
 def test_ondemand_stream_equals_daily_reports(spark):
     from playlog.functions.time import wall_day
     from playlog.plans.ondemand import ONDEMAND_LOGS, ondemand_daily_report
