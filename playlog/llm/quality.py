@@ -56,7 +56,7 @@ def removed_words(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
                   limit: int = 50) -> DataFrame:
     """``key`` and ``removed``: how many words of each document stand in lines that more than ``limit``
     documents of its source share. Documents without such lines are left out. A null source is a
-    source of its own; a repeated row counts as one more document."""
+    source of its own. Repeated rows of a key are one document, with the mean of their removed words."""
     plain = lambda x: F.lower(F.trim(F.regexp_replace(F.regexp_replace(x, "[0-9]++", "0"), SPACE + "++", " ")))
     lines = F.filter(F.split(F.col(text), "\n"), lambda x: F.rlike(x, F.lit(NOT_SPACE)))
     marked = F.transform(lines, lambda x: F.struct(F.xxhash64(F.col(source), plain(x)).alias("line"),
@@ -66,7 +66,10 @@ def removed_words(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
                    .groupBy("key", "line").agg(F.sum("words").alias("words")), "lines")
     common = rows.groupBy("line").agg(F.count("*").alias("n"), F.min("key").alias("first")).where(F.col("n") > limit)
     lost = rows.join(common, "line").where("key != first")
-    return lost.groupBy(F.col("key").alias(key)).agg(F.sum("words").alias("removed"))
+    total = lost.groupBy("key").agg(F.sum("words").alias("words"))
+    copies = docs.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("copies")).where("copies > 1")
+    return total.join(copies, "key", "left").select(
+        F.col("key").alias(key), (F.col("words") / F.coalesce("copies", F.lit(1))).cast("long").alias("removed"))
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",

@@ -36,5 +36,13 @@ def test_common_lines_deplete_all_documents_but_the_first(spark):
     assert {k for k, r in got.items() if r.base_failed} == {0, 1, 2, 3, 20, 22, 23}
 
 
+def test_repeated_rows_lose_their_common_lines_once(spark):
+    own = lambda i: " ".join("abcd"[i] * k for k in range(1, 13))
+    rows = [(i, f"all rights reserved by the {i} owners here\n{own(i)}", "a") for i in range(4)]
+    docs = spark.createDataFrame(rows + rows[2:3] * 3, "doc_id long, text string, source string")
+    got = quality.judge_quality(docs, limit=3).collect()
+    assert sorted((r.doc_id, r.removed, r.kept) for r in got) == [(0, 0, True), (1, 8, True), *[(2, 8, True)] * 4, (3, 8, True)]
+
+
 def test_no_documents(spark):
     assert quality.judge_quality(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
