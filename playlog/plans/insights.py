@@ -6,13 +6,13 @@ nothing is collected to the driver and no model library is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.errors import OTHER, error_category
 from playlog.functions.fields import gateway_id
 from playlog.functions.time import epoch_seconds, from_epoch_seconds, parse_log_time
-from playlog.operators.outages import outage_episodes, outage_intervals, outage_seconds
+from playlog.operators.outages import outage_intervals, outage_seconds
 from playlog.operators.sweep import running_totals
 from playlog.operators.temporal import interval_join
 from playlog.plans.bandwidth import bandwidth_refusals
@@ -113,8 +113,7 @@ def hourly_refusals(rx: DataFrame, tx: DataFrame, snmp: DataFrame, settings: Set
         "rfgw_id", epoch_seconds(parse_log_time("date_rx")).alias("at_s"), F.lit(0).alias("requests"), F.lit(1).alias("refusals"))
     seconds = asked.unionByName(refused).where("rfgw_id IS NOT NULL AND at_s IS NOT NULL").groupBy("rfgw_id", "at_s").agg(
         F.sum("requests").alias("requests"), F.sum("refusals").alias("refusals"))
-    down = outage_seconds(outage_episodes(outage_intervals(snmp)).withColumnsRenamed({"start": "date_down", "end": "date_up"})) \
-        .select(F.col("rfgw_id").alias("gateway"), "down_s", "up_s")
+    down = outage_seconds(outage_intervals(snmp)).select(F.col("rfgw_id").alias("gateway"), "down_s", "up_s")
     out = interval_join(seconds, down, ["rfgw_id"], ["gateway"], "at_s", "down_s", "up_s").select("rfgw_id", "at_s").distinct()
     return seconds.join(out, ["rfgw_id", "at_s"], "left_anti").groupBy("rfgw_id", _hour(F.col("at_s")).alias("hour")).agg(
         F.sum("requests").alias("requests"), F.sum("refusals").alias("refusals"))
@@ -149,12 +148,12 @@ def gateway_demand_forecast(rx: DataFrame, tx: DataFrame, snmp: DataFrame, setti
         (F.sum(earlier * F.col("peak_bps")) / F.sum(earlier)).alias("trial"),
         F.max(F.when(F.col("age") == 0, F.col("peak_bps"))).alias("actual"))
     missed = F.when(F.col("actual").isNotNull(), F.abs(F.col("trial") - F.col("actual")))
-    errors = sums.groupBy("rfgw_id", "decay").agg(
-        F.try_divide(F.sum(missed), F.sum(F.when(missed.isNotNull(), F.col("actual")))).alias("error"))
-    best = errors.groupBy("rfgw_id").agg(F.min(F.struct(
-        F.col("error").isNull().alias("unknown"), "error", F.abs(F.col("decay") - 0.5).alias("far"), "decay")).alias("best")) \
-        .select("rfgw_id", "best.decay", F.col("best.error").alias("held_out_error"))
-    return sums.join(best, ["rfgw_id", "decay"]).select(
+    trial = Window.partitionBy("rfgw_id", "decay")       # 24 hours
+    error = F.try_divide(F.sum("missed").over(trial), F.sum(F.when(F.col("missed").isNotNull(), F.col("actual"))).over(trial))
+    rated = sums.withColumn("missed", missed).withColumn("held_out_error", error)
+    order = F.struct(F.col("held_out_error").isNull().alias("unknown"), "held_out_error", F.abs(F.col("decay") - 0.5).alias("far"), "decay")
+    best = F.min(order).over(Window.partitionBy("rfgw_id"))
+    return rated.withColumn("best", best).where("decay = best.decay").select(
         "rfgw_id", F.date_add(last_day, 1).alias("forecast_day"), "hour",
         (F.col("peak_bps") / F.col("w")).alias("expected_peak_bps"),
         (F.col("peak_active") / F.col("w")).alias("expected_peak_active"),
