@@ -23,6 +23,7 @@ from playlog.functions.errors import error_category
 from playlog.functions.nulls import fill_dashboard_nulls
 from playlog.functions.time import (epoch_micros, epoch_seconds, floor_seconds, format_seconds, local_time,
                                     wall_day)
+from playlog.operators.spread import hot_values, spread_join
 from playlog.operators.temporal import asof_join, band_join
 from playlog.plans.common import EachDay, LogStore, anchor_value, on_day
 from playlog.plans.normalize import catchup_lookups, catchup_starts, player_setups, tuning_responses, vod_setups
@@ -297,7 +298,8 @@ def _vod_chain(logs: dict[str, DataFrame], anchor: Column | None, bounded: bool,
         lo, hi = settings.assign_band
         chain = band_join(p, a, ["p_cseq"], ["a_cseq"], "p_s", "a_s", lo, hi, how="left")
     else:
-        chain = p.join(a, p["p_cseq"] == a["a_cseq"], "left")
+        hot = hot_values(logs["player_setup"], logs["session_assign"], "cseq", settings.pairs_per_task)
+        chain = spread_join(p, a, "p_cseq", "a_cseq", hot)
     return chain.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("a_repeat"), F.lit(1))))) \
         .drop("__copy")
 
@@ -473,7 +475,8 @@ def vod_probe_report(player_setup: DataFrame, session_assign: DataFrame, anchor:
         F.col("streamer").alias("streamer_3av"), F.col("url").alias("url_3av"), F.col("cseq").alias("p_cseq"))
     a = session_assign.where(F.col("cseq").isNotNull()).select(F.col("cseq").alias("a_cseq"),
                                                                F.col("date").alias("a_date"))
-    j = p.join(a, p["p_cseq"] == a["a_cseq"], "left")
+    hot = hot_values(on_day(player_setup, anchor), session_assign, "cseq", settings.pairs_per_task)
+    j = spread_join(p, a, "p_cseq", "a_cseq", hot)
     return j.select("date_normal", "date_3av", "streamer_3av",
                     F.coalesce("a_cseq", F.lit("null")).alias("cseq"),
                     F.coalesce("a_date", F.lit(settings.probe_missing_date)).alias("date_3v"), "url_3av")

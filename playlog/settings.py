@@ -30,6 +30,9 @@ class Settings:
     # Width in seconds of the time buckets that split hot join keys.  A key that
     # holds a third of a week's rows puts about 1/30000 of them in one bucket.
     bucket_seconds: int = 60
+    # Joins whose output outgrows their inputs cut a key value into parts of about
+    # this many row pairs.
+    pairs_per_task: int = 2_000_000
     # Hash buckets in which streams keep rows and output by key; a stream's state
     # folder keeps the number it started with.
     stream_buckets: int = 32
