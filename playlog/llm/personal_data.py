@@ -4,8 +4,9 @@ Strict patterns with checks (parts up to 255, Luhn digit, number of digits) find
 spans. Further generators propose whatever looks remotely alike, such as phone numbers without a
 country code or addresses written with "(at)". What a check refuses stays refused. Boosted trees rate the proposals by their format
 and by the words before them. They learn from the proposals of all documents whose nature the
-checks settle, and from a few examples of other formats. A proposal is added if its score lies
-above its kind's limit, which is set for high precision on held-out documents.
+checks settle, and from made-up examples of other formats. A proposal is added if its score lies
+above its kind's limit. The limits are set for high precision on examples that the checks do not
+settle, each scored by trees that never saw it, so that they do not move with the number of documents.
 
 Everything is built-in SQL functions, and a document's spans come from its own row: no shuffle.
 """
@@ -34,6 +35,9 @@ CUES = {0: "mail|contact|write|schreib|escrib|écri", 1: r"\bip\b|host|server|ad
 COUNTER_CUES = r"order|invoice|isbn|version|date|serial|ticket|article|number|\bno\.|\bid\b|\$|€|#"
 OPEN, CLOSE = "\u0001", "\u0002"
 PRECISION = 0.95
+FOLDS = 5
+# What an example weighs in the fit, and all documents together.
+EXAMPLE_WEIGHT, DOCUMENTS_WEIGHT = 20.0, 600.0
 FEATURES = ("kind", "digits", "groups", "mark", "plus", "cue", "counter", "yearly", "plain")
 
 # Made-up examples of formats that the checks cannot settle, with the kind they have or None.
@@ -131,12 +135,25 @@ def proposals(text: Column) -> Column:
 
 
 class SpanModel:
-    """Boosted trees over proposals and the score from which on each kind is accepted."""
+    """Boosted trees over proposals and the score from which on each kind is accepted.
 
-    def __init__(self, counts: list[tuple[tuple[int, ...], bool, float, float]], precision: float = PRECISION):
-        self.trees = boosting.fit([(x, n, pos) for x, held, n, pos in counts if not held])
-        scored = [(x[0], boosting.log_odds(self.trees, x), n, pos) for x, _, n, pos in counts]
-        self.limits = [boosting.precise_limit([s[1:] for s in scored if s[0] == k], precision) for k in range(len(KINDS))]
+    ``settled`` counts the documents' proposals (features, examples, positives); only their proportions
+    matter. ``examples`` are (features, fold, truth, whether the checks leave it open).
+    """
+
+    def __init__(self, settled: boosting.Counts, examples: list[tuple[tuple[int, ...], int, bool, bool]],
+                 precision: float = PRECISION):
+        share = DOCUMENTS_WEIGHT / max(1.0, sum(n for _, n, _ in settled))
+        known = sorted((x, n * share, pos * share) for x, n, pos in settled)
+        fit = lambda left_out: boosting.fit(known + [(x, EXAMPLE_WEIGHT, EXAMPLE_WEIGHT * truth)
+                                                     for x, fold, truth, _ in examples if fold != left_out])
+        self.trees = fit(None)
+        scored = []
+        for k in range(FOLDS):
+            trees = fit(k)
+            scored += [(x[0], boosting.log_odds(trees, x), 1.0, float(truth)) for x, fold, truth, is_open in examples
+                       if fold == k and is_open]
+        self.limits = [boosting.precise_limit([s[1:] for s in scored if s[0] == k], precision, least=3) for k in range(len(KINDS))]
 
     def accepts(self, proposal: Column) -> Column:
         if not self.trees:
@@ -151,18 +168,15 @@ def fit_span_model(docs: DataFrame, text: str = "text", precision: float = PRECI
 
     What reaches the driver is one count for each combination of the features, which are bounded.
     """
-    spark = docs.sparkSession
-    made = spark.createDataFrame([(t, yes, 20) for t, yes in EXAMPLES], "text string, truth boolean, weight int")
-    seen = docs.select(F.col(text).alias("text"), F.lit(None).cast("boolean").alias("truth"), F.lit(1).alias("weight"))
-    rows = seen.union(made).select("truth", "weight", (F.crc32("text") % 5 == 0).alias("held"),
-                                   F.explode(proposals(F.col("text"))).alias("p"))
-    rows = rows.withColumn("truth", F.coalesce("truth", "p.known")).where("truth IS NOT NULL")
-    # Examples both fit and calibrate; there are too few to split.
-    held = F.col("held") & (F.col("weight") == 1)
-    counts = rows.groupBy(*(F.col(f"p.{f}") for f in FEATURES), held.alias("held")).agg(
-        F.sum("weight").alias("n"), F.sum(F.when(F.col("truth"), F.col("weight")).otherwise(0)).alias("pos"))
-    return SpanModel([(tuple(r[:len(FEATURES)]), r["held"], float(r["n"]), float(r["pos"])) for r in counts.collect()],
-                     precision)
+    features = [F.col(f"p.{f}").alias(f) for f in FEATURES]
+    made = docs.sparkSession.createDataFrame([(i, *e) for i, e in enumerate(EXAMPLES)], "i int, text string, truth boolean")
+    examples = made.select("i", "truth", F.explode(proposals(F.col("text"))).alias("p")).select(
+        *features, "i", F.coalesce("p.known", "truth").alias("truth"), F.col("p.known").isNull().alias("open"))
+    settled = docs.select(F.explode(proposals(F.col(text))).alias("p")).where("p.known IS NOT NULL")
+    counts = settled.groupBy(*features).agg(F.count("*").alias("n"), F.count_if("p.known").alias("pos"))
+    x = lambda r: tuple(r[:len(FEATURES)])
+    return SpanModel([(x(r), float(r["n"]), float(r["pos"])) for r in counts.collect()],
+                     [(x(r), r["i"] % FOLDS, r["truth"], r["open"]) for r in examples.sort("i").collect()], precision)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:

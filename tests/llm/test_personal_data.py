@@ -61,6 +61,16 @@ def test_model_adds_other_formats(spark, model):
     assert got == {1: [(3, 12, 24)], 2: [], 3: [], 4: []}
 
 
+def test_many_settled_numbers_do_not_loosen_the_limits(spark):
+    """Made-up phone numbers with a country code, a few and many."""
+    docs = lambda n: spark.range(n).selectExpr("id AS doc_id", "concat('call +1 614 555 ', 1000 + id % 70, ' now') AS text")
+    few, many = (personal_data.fit_span_model(docs(n)) for n in (70, 7000))
+    assert few.limits == pytest.approx(many.limits)
+    rows = [(1, "order 20170809"), (2, "on 2017-08-09 11 they left"), (3, "a sum of 2500000 in all"), (4, "please call 614-555-8002 today")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), many)
+    assert {r.doc_id: len(r.spans) for r in found.collect()} == {1: 0, 2: 0, 3: 0, 4: 1}
+
+
 def test_trees_learn_an_interaction():
     counts = [((a, b), 100.0, 95.0 if a != b else 5.0) for a in (0, 1) for b in (0, 1)]
     counts[0] = ((0, 0), 110.0, 5.0)
