@@ -27,6 +27,8 @@ DISCOUNT = 0.75
 # Characters that a text may use, for the share of characters never seen in training.
 ALPHABET = 5000
 UNKNOWN = "und"
+# Share of the calibration texts that counts as free of wrong labels and garbled text.
+USUAL = 0.98
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _letters: np.ndarray | None = None
 
@@ -214,7 +216,8 @@ def train_language_models(docs: DataFrame, key: str = "doc_id", per_language: in
 
     ``docs`` has ``key``, ``text`` and ``lang``; rows with a null text or language are left out.
     None if nothing is left. A fifth of the sample fits no counts: on it the score's sharpness
-    is chosen, and the rejection limit lies at ``slack`` times the oddest text of a known language.
+    is chosen, and the rejection limit lies at ``slack`` times the oddness that ``USUAL`` of its texts
+    with the predicted language as their label do not exceed. A few wrong labels or garbled texts do not move it.
     """
     usable = docs.select(key, "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     sample = _pick(usable, per_language, key)
@@ -250,13 +253,16 @@ def _calibrate(models: LanguageModels, ce: np.ndarray, lang: np.ndarray, n: np.n
         return -(z[np.arange(len(z)), lang] - np.log(np.exp(z).sum(axis=1))).mean()
 
     models.sharpness = min((1.0, 2.0, 4.0, 8.0, 16.0, 32.0), key=loss)
-    own = ce[np.arange(len(ce)), lang]
+    agree = ce.argmin(axis=1) == lang
+    if not agree.any():
+        return
+    own, n = ce[agree].min(axis=1), n[agree]
     models.mean = float(np.median(own))
-    long = n >= np.median(n)
-    between = float(np.std(own[long])) + 1e-3
-    within = float(np.sqrt(np.mean((own - models.mean) ** 2 * n))) + 1e-3
-    models.spread = (between, within)
-    models.limit = max(3.0, slack * float(models.oddness(own, n).max()))
+    # Medians, scaled to the standard deviation of a normal distribution, ignore the odd ones.
+    off = 1.4826 * np.abs(own - models.mean)
+    models.spread = (float(np.median(off[n >= np.median(n)])) + 1e-3, float(np.median(off * np.sqrt(n))) + 1e-3)
+    # Unusual texts of known languages lie several spreads off, those of others far beyond.
+    models.limit = max(6.0, slack * float(np.quantile(models.oddness(own, n), USUAL)))
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels | None, text: str = "text") -> DataFrame:

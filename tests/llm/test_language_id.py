@@ -32,6 +32,20 @@ def test_languages_scores_and_rejection(spark, models):
     assert all(0 <= r.score <= 1 for r in out)
 
 
+def test_wrong_labels_do_not_lift_the_rejection_limit(spark):
+    """Made-up corpus in which one document in a hundred is garbled or not in the language that its label says."""
+    rng = np.random.default_rng(1)
+    mixed = lambda base: " ".join(rng.choice(base.split(), 60))
+    garbled = lambda: " ".join("".join(map(chr, rng.integers(0x430, 0x450, 6))) for _ in range(60))
+    russian = "потом иди домой через тёмный лес где живёт старый медведь и никого больше нет"
+    finnish = "nopea ruskea kettu hyppää laiskan koiran yli ja juoksee sitten taas metsän läpi muiden kanssa"
+    rows = [(i, garbled() if i % 100 == 7 else mixed(ENGLISH if i % 2 else GERMAN), "en" if i % 2 else "de") for i in range(1000)]
+    models = language_id.train_language_models(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(i, mixed((ENGLISH, GERMAN, russian, finnish)[i % 4])) for i in range(40)]
+    out = language_id.identify_languages(spark.createDataFrame(new, "doc_id long, text string"), models).collect()
+    assert {r.doc_id for r in out if r.accepted} == {i for i, _ in new if i % 4 < 2}
+
+
 def test_probabilities_sum_to_one(models):
     """After any context the probabilities of all characters add up to 1, unseen ones included."""
     seen = sorted({*ENGLISH, *GERMAN} - {" "}) + [" ", "\u0436"]          # the last stands for all unseen ones
