@@ -2,7 +2,9 @@
 
 Strict patterns with checks (parts up to 255, Luhn digit, number of digits) find the certain
 spans. Further generators propose whatever looks remotely alike, such as phone numbers without a
-country code or addresses written with "(at)". What a check refuses stays refused. Boosted trees rate the proposals by their format
+country code or addresses written with "(at)". A run of numbers is proposed whole and in all its
+parts, as a card, an IP address and a phone number; a check that fails refuses only that kind of
+that part. Boosted trees rate the proposals by their format
 and by the words before them. They learn from the proposals of all documents whose nature the
 checks settle, and from made-up examples of other formats. A proposal is added if its score lies
 above its kind's limit. The limits are set for high precision on examples that the checks do not
@@ -13,11 +15,13 @@ Everything is built-in SQL functions, and a document's spans come from its own r
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm import boosting
-from playlog.llm.common import table
+from playlog.llm.common import let, table
 
 KINDS = ("email", "ip", "card", "phone")
 # Each match starts where its run of characters does, so long runs are read once.
@@ -38,20 +42,30 @@ PRECISION = 0.95
 FOLDS = 5
 # What an example weighs in the fit, and all documents together.
 EXAMPLE_WEIGHT, DOCUMENTS_WEIGHT = 20.0, 600.0
-FEATURES = ("kind", "digits", "groups", "mark", "plus", "cue", "counter", "yearly", "plain")
+FEATURES = ("kind", "digits", "groups", "mark", "plus", "cue", "counter", "yearly", "plain", "left", "right", "last", "mixed")
+
+# Card numbers in one piece or in the groups that are printed on cards.
+CARD_LAYOUT = r"^(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}(?:[\x20-][0-9]{1,3})?|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5})$"
 
-# Made-up examples of formats that the checks cannot settle, with the kind they have or None.
+# Made-up examples of formats that the checks cannot settle. Braces hold personal data; nothing else is any.
 EXAMPLES = [
-    ("call 614 555 8001 now", True), ("tel. 614-555-8001", True), ("phone (614) 555-8001", True),
-    ("fax: 020 7946 0958", True), ("mobile 07700 900123", True), ("my phone: 555-867-5309", True),
-    ("dial 030 12345678", True), ("(614) 555-8001 any time", True), ("appel 01 23 45 67 89", True),
-    ("write to jo (at) example.com", True), ("mail jo [at] example [dot] com", True), ("contact jo@ example.com", True),
-    ("jo.do (at) example (dot) org", True), ("on 2016-07-08 10", False), ("from 2016-07-08 to", False),
-    ("date 08.07.2016 10.30", False), ("since 1999 2000 2001", False), ("order 20160708", False),
-    ("isbn 978-3-16-148410-0", False), ("version 10.4.2016.1.2", False), ("article 1234567", False),
-    ("ticket 12345678901", False), ("sum 1000000", False), ("of 12 345 678 people", False), ("id 9876543210", False),
-    ("serial 123-456-789", False), ("invoice 614 555 8001", False), ("1 2 3 4 5 6 7 8", False),
-    ("in 1914-1918 and 1939-1945", False), ("pi is 3.1415926535", False), ("number 4155550100", False),
+    "call {614 555 8001} now", "tel. {614-555-8001}", "phone {(614) 555-8001}", "fax: {020 7946 0958}", "mobile {07700 900123}",
+    "my phone: {555-867-5309}", "dial {030 12345678}", "{(614) 555-8001} any time", "appel {01 23 45 67 89}", "call {212-555-0147}",
+    "call {614-555-8001} {614-555-8002}", "phone {212-555-0101} {212-555-0102} {212-555-0103}", "tel {303-555-0199} {614-555-0123}",
+    "fax {212-555-0170} {212-555-0171}", "phone {1.614.555.8001}", "call {1.212.555.0148} now", "tel {1.303.555.0110}",
+    "mobile {1.415.555.0132}", "call {614.555.8001}", "phone {0049 30 12345678}", "tel {0033 1 23 45 67 89}", "call {0044 20 7946 0958}",
+    "dial {0049 89 1234567}", "fax {0044 20 7946 0111}", "phone {0049 40 87654321}", "call {1-614-555-8001}", "tel {1-212-555-0190}",
+    "write to {jo (at) example.com}", "mail {jo [at] example [dot] com}", "contact {jo@ example.com}", "{jo.do (at) example (dot) org}",
+    "apples @ 1.99 each", "lunch @ noon. bring food", "pears @ 2.50 a kilo",
+    "on 2016-07-08 10", "from 2016-07-08 to", "date 08.07.2016 10.30", "since 1999 2000 2001", "order 20160708",
+    "isbn 978-3-16-148410-0", "version 10.4.2016.1.2", "article 1234567", "ticket 12345678901", "sum 1000000",
+    "of 12 345 678 people", "id 9876543210", "serial 123-456-789", "invoice 614 555 8001", "1 2 3 4 5 6 7 8",
+    "in 1914-1918 and 1939-1945", "pi is 3.1415926535", "number 4155550100", "card 4111 1111 1111 1112", "visa 5500 0000 0000 0005",
+    "pay with 4012 8888 8888 1882 now", "4111-1111-1111-1113", "host 10.0.300.255", "server 192.168.1.256", "ip 172.16.500.1",
+    "at 10.20.30.400 there", "values 100 200 300 400 500 600", "2016-07-08 2016-07-09", "12.50 13.75 14.25 15.00",
+    "ask {ann (at) example.org}", "{max [at] example.de} knows", "by {info(at)example.com}", "{eva (at) example (dot) net}",
+    "see {ben [at] example [dot] org}", "mail {tom @ example.com}", "write to {kim @ example.org}", "contact {lee@ example.net}",
+    "to {sam (at) example.com}", "{pat[at]example.org}", "e-mail {joe @ example.com}", "from {amy (at) example.net}",
 ]
 
 
@@ -98,15 +112,44 @@ def certain_spans(text: Column) -> Column:
         F.when(F.contains(text, F.lit("+")), _spans(phone, 3)).otherwise(none))
 
 
+def _parts(run: Column) -> Column:
+    """Every part of a run of numbers that begins and ends with a whole number and has 7 to 19 digits,
+    and what parts it from more numbers to its left and right: 0 if there are none, 1 a blank, 2 a mark."""
+    def of(chars):
+        digit = lambda i: F.coalesce(F.get(chars, i).between("0", "9"), F.lit(False))
+        places = F.sequence(F.lit(0), F.size(chars) - 1)
+        starts = F.filter(places, lambda i: digit(i) & ~digit(i - 1))
+        stops = F.filter(places, lambda i: digit(i) & ~digit(i + 1))
+
+        def between(i, j):
+            first = F.get(starts, i)
+            first = F.when(F.get(chars, first - 1).isin("+", "("), first - 1).otherwise(first)
+            value = F.array_join(F.slice(chars, first + 1, F.get(stops, j) + 1 - first), "")
+            return F.struct((run["start"] + first).alias("start"), (run["start"] + F.get(stops, j) + 1).alias("stop"),
+                            value.alias("value"), run["before"].alias("before"),
+                            F.when(i == 0, 0).when(F.get(chars, first - 1) == " ", 1).otherwise(2).alias("left"),
+                            F.when(j == F.size(stops) - 1, 0).when(F.get(chars, F.get(stops, j) + 1) == " ", 1)
+                            .otherwise(2).alias("right"))
+
+        # A part of at most 19 digits has at most 19 numbers.
+        upto = lambda i: F.sequence(i, F.least(i + 18, F.size(stops) - 1))
+        every = F.flatten(F.transform(F.sequence(F.lit(0), F.size(starts) - 1),
+                                      lambda i: F.transform(upto(i), lambda j: between(i, j))))
+        return F.filter(every, lambda p: F.length(_digits(p["value"])).between(7, 19))
+
+    return let(F.split(run["value"], ""), of)
+
+
 def proposals(text: Column) -> Column:
     """Array of everything that looks like personal data: (start, stop), the features, and ``known``:
     whether the checks find it right or wrong, null if they do not settle it."""
-    def describe(m, mail):
+    def describe(m, number=None):
+        mail = number is None
         value, digits = m["value"], _digits(m["value"])
         n = F.length(digits)
-        quad = F.rlike(value, F.lit(r"^[0-9]++(?:\.[0-9]++){3}$"))
         plus = F.startswith(value, F.lit("+"))
-        kind = F.lit(0) if mail else F.when(quad, 1).when((n >= 13) & (n <= 19) & ~plus, 2).otherwise(3)
+        kind = F.lit(0 if mail else number)
+        whole = F.lit(True) if mail else (m["left"] == 0) & (m["right"] == 0)
         groups = F.size(F.split(value, "[^0-9]+"))
         mark = (F.when(F.contains(value, F.lit("(")), 4).when(F.contains(value, F.lit("-")), 3)
                 .when(F.contains(value, F.lit(".")), 2).when(F.contains(value, F.lit(" ")), 1).otherwise(0))
@@ -115,21 +158,31 @@ def proposals(text: Column) -> Column:
         for k, words in CUES.items():
             cue = F.when(kind == k, F.rlike(before, F.lit(words))).otherwise(cue)
         yearly = F.rlike(value, F.lit(r"(?:^|[^0-9])(?:19|20)[0-9]{2}(?:[^0-9]|$)"))
-        known = (F.rlike(value, F.lit("^" + EMAIL + "$")) if mail else
-                 F.when(kind == 1, F.rlike(value, F.lit(BYTE_PARTS)))
-                 .when(kind == 2, F.call_function("luhn_check", F.when(kind == 2, digits).otherwise("0")))
-                 .when(plus & n.between(9, 15), True).when(n > 19, False))
+        known = {None: lambda: F.when(F.rlike(value, F.lit("^" + EMAIL + "$")), True), 1: lambda: F.rlike(value, F.lit(BYTE_PARTS)),
+                 2: lambda: F.rlike(value, F.lit(CARD_LAYOUT)) & F.call_function("luhn_check", digits),
+                 3: lambda: F.when(plus & whole & n.between(9, 15), True)}[number]()
+        marks = F.array_distinct(F.filter(F.split(value, "[0-9()+]+"), lambda x: x != ""))
+        side = lambda name: F.lit(0) if mail else m[name]
         as_int = lambda c: c.cast("int")
         return F.struct(m["start"], m["stop"], kind.alias("kind"), F.least(n, F.lit(20)).alias("digits"),
-                        F.least(groups, F.lit(7)).alias("groups"), mark.alias("mark"), as_int(plus).alias("plus"),
+                        F.least(groups, F.lit(7)).alias("groups"), mark.alias("mark"),
+                        F.when(plus, 1).when(F.startswith(value, F.lit("00")), 2).otherwise(0).alias("plus"),
                         as_int(cue).alias("cue"), as_int(F.rlike(before, F.lit(COUNTER_CUES))).alias("counter"),
                         as_int(yearly).alias("yearly"), as_int(F.contains(value, F.lit("@"))).alias("plain"),
-                        (F.when(known, True) if mail else known).alias("known"))
+                        side("left").alias("left"), side("right").alias("right"),
+                        F.least(F.length(F.regexp_extract(value, "[0-9]*$", 0)), F.lit(9)).alias("last"),
+                        as_int(F.size(marks) > 1).alias("mixed"), known.alias("known"))
 
     fields = ",".join(f"{c}:int" for c in ("start", "stop", *FEATURES))
     none = F.expr(f"CAST(array() AS array<struct<{fields},known:boolean>>)")
-    mails = F.transform(matches(text, WIDE_EMAIL), lambda m: describe(m, True))
-    numbers = F.transform(matches(text, NUMBER), lambda m: describe(m, False))
+    mails = F.transform(matches(text, WIDE_EMAIL), lambda m: describe(m))
+    # As an IP address only four numbers with dots, as a card 13 digits or more, as a phone number all but the longest.
+    fits = {1: lambda p: F.rlike(p["value"], F.lit(r"^[0-9]++(?:\.[0-9]++){3}$")) & (p["left"] + p["right"] == 0),
+            2: lambda p: (F.length(_digits(p["value"])) >= 13) & ~F.startswith(p["value"], F.lit("+")),
+            3: lambda p: F.length(_digits(p["value"])) <= F.when(F.startswith(p["value"], F.lit("00")), 17).otherwise(15)}
+    described = lambda found, k: F.transform(found, lambda p: describe(p, k))
+    parts = F.flatten(F.transform(matches(text, NUMBER), _parts))
+    numbers = let(parts, lambda all: F.concat(*(described(F.filter(all, fit), k) for k, fit in fits.items())))
     return F.concat(F.when(F.rlike(text, F.lit(r"@|[(\[]at[)\]]")), mails).otherwise(none),
                     F.when(F.rlike(text, F.lit(r"[0-9](?:[\x20().-]{0,2}[0-9]){6}")), numbers).otherwise(none))
 
@@ -155,12 +208,11 @@ class SpanModel:
                        if fold == k and is_open]
         self.limits = [boosting.precise_limit([s[1:] for s in scored if s[0] == k], precision, least=3) for k in range(len(KINDS))]
 
-    def accepts(self, proposal: Column) -> Column:
-        if not self.trees:
-            return F.lit(False)
+    def rating(self, proposal: Column) -> Column:
+        """The score of an accepted proposal, above all others if the checks confirm it; null if it is refused."""
         score = boosting.log_odds_column(self.trees, lambda i: proposal[FEATURES[i]])
         limit = F.element_at(F.array(*map(F.lit, self.limits)), proposal["kind"] + 1)
-        return proposal["known"].isNull() & (score >= limit - 1e-9)
+        return F.when(proposal["known"], 1e3).when(proposal["known"].isNull(), let(score, lambda s: F.when(s >= limit - 1e-9, s)))
 
 
 def fit_span_model(docs: DataFrame, text: str = "text", precision: float = PRECISION) -> SpanModel:
@@ -169,9 +221,12 @@ def fit_span_model(docs: DataFrame, text: str = "text", precision: float = PRECI
     What reaches the driver is one count for each combination of the features, which are bounded.
     """
     features = [F.col(f"p.{f}").alias(f) for f in FEATURES]
-    made = docs.sparkSession.createDataFrame([(i, *e) for i, e in enumerate(EXAMPLES)], "i int, text string, truth boolean")
-    examples = made.select("i", "truth", F.explode(proposals(F.col("text"))).alias("p")).select(
-        *features, "i", F.coalesce("p.known", "truth").alias("truth"), F.col("p.known").isNull().alias("open"))
+    made = docs.sparkSession.createDataFrame(
+        [(i, re.sub("[{}]", "", e), [[m.start() - 2 * k, m.end() - 2 * k - 2] for k, m in enumerate(re.finditer("{[^}]*}", e))])
+         for i, e in enumerate(EXAMPLES)], "i int, text string, marked array<array<int>>")
+    right = F.array_contains("marked", F.array("p.start", "p.stop"))
+    examples = made.select("i", "marked", F.explode(proposals(F.col("text"))).alias("p")).select(
+        *features, "i", F.coalesce("p.known", right).alias("truth"), F.col("p.known").isNull().alias("open"))
     settled = docs.select(F.explode(proposals(F.col(text))).alias("p")).where("p.known IS NOT NULL")
     counts = settled.groupBy(*features).agg(F.count("*").alias("n"), F.count_if("p.known").alias("pos"))
     x = lambda r: tuple(r[:len(FEATURES)])
@@ -189,8 +244,14 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     whole = F.coalesce(F.col(text), F.lit(""))
     docs = docs.drop("certain_spans", "spans").withColumn("certain_spans", certain_spans(whole))
     apart = lambda p: ~F.exists("certain_spans", lambda c: (c["start"] < p["stop"]) & (p["start"] < c["stop"]))
-    added = F.filter(F.filter(proposals(whole), lambda p: model.accepts(p)), apart)
-    added = F.transform(added, lambda p: F.struct(p["kind"].alias("kind"), p["start"].alias("start"), p["stop"].alias("stop")))
+    rated = F.transform(F.filter(proposals(whole), apart), lambda p: F.struct(
+        p["start"].alias("start"), (-model.rating(p)).alias("rank"), p["stop"].alias("stop"), p["kind"].alias("kind")))
+    none = F.expr("CAST(array() AS array<struct<kind:int,start:int,stop:int>>)")
+    # From left to right, the best of those that begin at a place and touch none before it.
+    take = lambda acc, p: F.when(p["start"] < acc["at"], acc).otherwise(F.struct(p["stop"].alias("at"), F.concat(
+        acc["out"], F.array(F.struct(p["kind"].alias("kind"), p["start"].alias("start"), p["stop"].alias("stop")))).alias("out")))
+    added = F.aggregate(F.array_sort(F.filter(rated, lambda p: p["rank"].isNotNull())),
+                        F.struct(F.lit(0).alias("at"), none.alias("out")), take, lambda acc: acc["out"])
     return docs.withColumn("spans", F.sort_array(F.concat("certain_spans", added)))
 
 

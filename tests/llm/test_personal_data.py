@@ -71,6 +71,18 @@ def test_many_settled_numbers_do_not_loosen_the_limits(spark):
     assert {r.doc_id: len(r.spans) for r in found.collect()} == {1: 0, 2: 0, 3: 0, 4: 1}
 
 
+def test_numbers_in_a_row_are_told_apart(spark, model):
+    """Made-up cards, phone numbers and an address."""
+    rows = ["cards 4111 1111 1111 1111 5500 0000 0000 0004", "call 614-555-8001 614-555-8002", "phone 1.614.555.8001",
+            "tel 0049 30 12345679", "card 4111 1111 1111 1112", "host 10.0.0.256",
+            "ask jim (at) example.org today"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), model)
+    got = {r.doc_id: [(s.kind, r.text[s.start:s.stop]) for s in r.spans] for r in found.collect()}
+    assert got == {0: [(2, "4111 1111 1111 1111"), (2, "5500 0000 0000 0004")], 1: [(3, "614-555-8001"), (3, "614-555-8002")],
+                   2: [(3, "1.614.555.8001")], 3: [(3, "0049 30 12345679")], 4: [], 5: [],
+                   6: [(0, "jim (at) example.org")]}
+
+
 def test_trees_learn_an_interaction():
     counts = [((a, b), 100.0, 95.0 if a != b else 5.0) for a in (0, 1) for b in (0, 1)]
     counts[0] = ((0, 0), 110.0, 5.0)
