@@ -1,9 +1,10 @@
 """Quality rules: repetition within a document, and lines that many documents of a source share.
 
 Lines are compared by a hash of their normalised text: lower case, digits as 0, single blanks.
-A line that stands in more than ``limit`` documents of one source is boilerplate there. It counts
-as removed from all of these documents but the one with the smallest key, so that no text is lost
-from the corpus altogether. A document that loses most of its words this way is rejected.
+A line that stands in more than a given share of a source's documents is boilerplate there, however
+large the source is. It counts as removed from all of these documents but the one with the smallest
+key, so that no text is lost from the corpus altogether. A document that loses most of its words this
+way is rejected.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from playlog.llm.common import NOT_SPACE, SPACE, let, n_words, table, written
 
 WINDOW = 5
+COMMON_SHARE = 0.05
+LEAST_DOCUMENTS = 3       # a line in fewer documents is never common, however small their source is
 
 
 def _repeat_words(words: Column) -> Column:
@@ -53,18 +56,21 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def removed_words(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                  limit: int = 50) -> DataFrame:
-    """``key`` and ``removed``: how many words of each document stand in lines that more than ``limit``
-    documents of its source share. Documents without such lines are left out. A null source is a
-    source of its own. Repeated rows of a key are one document, with the mean of their removed words."""
+                  share: float = COMMON_SHARE) -> DataFrame:
+    """``key`` and ``removed``: how many words of each document stand in lines that more than ``share`` of
+    its source's documents have. Documents without such lines are left out. A null source is a source
+    of its own. Repeated rows of a key are one document, with the mean of their removed words."""
     plain = lambda x: F.lower(F.trim(F.regexp_replace(F.regexp_replace(x, "[0-9]++", "0"), SPACE + "++", " ")))
     lines = F.filter(F.split(F.col(text), "\n"), lambda x: F.rlike(x, F.lit(NOT_SPACE)))
     marked = F.transform(lines, lambda x: F.struct(F.xxhash64(F.col(source), plain(x)).alias("line"),
                                                    n_words(x).alias("words")))
-    repeats = docs.select(F.col(key).alias("key"), F.explode(marked).alias("x")).select("key", "x.*")
-    rows = written(repeats
-                   .groupBy("key", "line").agg(F.sum("words").alias("words")), "lines")
-    common = rows.groupBy("line").agg(F.count("*").alias("n"), F.min("key").alias("first")).where(F.col("n") > limit)
+    repeats = docs.select(F.col(key).alias("key"), F.col(source).alias("owner"), F.explode(marked).alias("x"))
+    rows = written(repeats.select("key", "owner", "x.*").groupBy("key", "owner", "line").agg(F.sum("words").alias("words")),
+                   "lines")
+    common = rows.groupBy("line").agg(F.count("*").alias("n"), F.min("key").alias("first"), F.min("owner").alias("owner"))
+    sizes = docs.select(F.col(source).alias("of"), key).distinct().groupBy("of").agg(F.count("*").alias("size"))
+    common = common.where(F.col("n") >= LEAST_DOCUMENTS).join(sizes, F.col("owner").eqNullSafe(F.col("of")))
+    common = common.where(F.col("n") > share * F.col("size")).select("line", "first")
     lost = rows.join(common, "line").where("key != first")
     total = lost.groupBy("key").agg(F.sum("words").alias("words"))
     copies = docs.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("copies")).where("copies > 1")
@@ -73,14 +79,14 @@ def removed_words(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                  limit: int = 50, least_left: float = 0.3) -> DataFrame:
+                  share: float = COMMON_SHARE, least_left: float = 0.3) -> DataFrame:
     """The measures of each document, ``removed``, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 10 words, or over a fifth of the words in repeated windows. ``kept``: the
     base rules hold and at least ``least_left`` of the words are left after removing common lines.
     """
     measured = text_measures(docs.select(key, text)).drop(text)
-    lost = removed_words(docs, key, text, source, limit)
+    lost = removed_words(docs, key, text, source, share)
     rows = measured.join(lost, key, "left").withColumn("removed", F.coalesce("removed", F.lit(0)))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     left = F.col("n_words") - F.col("removed") >= least_left * F.col("n_words")
