@@ -1,7 +1,7 @@
 r"""Chat formatting: conversations in many layouts become one marked-up text with a loss mask.
 
-A record's layout is recognised by a fingerprint, the hash of its nested field paths. The
-fingerprint selects one of the declared mappings, which turns the record into turns of role and text.
+A record's layout is recognised by a fingerprint, the hash of the nested field paths that matter. It
+selects one of the declared mappings, which turns the record into turns of role and text.
 
 The template writes each turn as ``<turn>``, role, line break, text, ``</turn>``. Inside roles and
 texts ``&`` and ``<`` are escaped, and the line break in roles, so no text can imitate a marker and
@@ -26,9 +26,9 @@ ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assist
 class Mapping:
     """Where a layout keeps its turns.
 
-    ``paths`` are its field paths, sorted, with ``[]`` for list items. A layout has either a list of
+    ``paths`` are the field paths that it needs, with ``[]`` for list items. A layout has either a list of
     turns, ``items`` with the fields ``role`` and ``text``, or ``fixed`` turns: a role and the fields
-    whose texts, joined by an empty line where not empty, make its text.
+    whose texts, joined by an empty line where not empty, make its text. A system turn needs a text.
     """
     paths: tuple[str, ...]
     items: str | None = None
@@ -37,56 +37,67 @@ class Mapping:
     fixed: tuple[tuple[str | None, tuple[str, ...]], ...] = ()
 
 
+# A layout is the first of these whose fields a record has, so those with more fields come first.
 MAPPINGS = (
-    Mapping(("role", "text"), fixed=((None, ("text",)),)),
-    Mapping(("content", "role"), fixed=((None, ("content",)),)),
     Mapping(("messages[].content", "messages[].role"), items="messages"),
     Mapping(("conversations[].from", "conversations[].value"), items="conversations", role="from", text="value"),
-    Mapping(("completion", "prompt"), fixed=(("user", ("prompt",)), ("assistant", ("completion",)))),
-    Mapping(("prompt", "response"), fixed=(("user", ("prompt",)), ("assistant", ("response",)))),
-    Mapping(("answer", "question"), fixed=(("user", ("question",)), ("assistant", ("answer",)))),
-    Mapping(("instruction", "output"), fixed=(("user", ("instruction",)), ("assistant", ("output",)))),
-    Mapping(("input", "instruction", "output"), fixed=(("user", ("instruction", "input")), ("assistant", ("output",)))),
-    Mapping(("instruction", "output", "system"),
-            fixed=(("system", ("system",)), ("user", ("instruction",)), ("assistant", ("output",)))),
+    Mapping(("instruction", "output"), fixed=(("system", ("system",)), ("user", ("instruction", "input")), ("assistant", ("output",)))),
+    Mapping(("completion", "prompt"), fixed=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("completion",)))),
+    Mapping(("prompt", "response"), fixed=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",)))),
+    Mapping(("answer", "question"), fixed=(("system", ("system",)), ("user", ("question",)), ("assistant", ("answer",)))),
+    Mapping(("content", "role"), fixed=((None, ("content",)),)),
+    Mapping(("role", "text"), fixed=((None, ("text",)),)),
 )
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of the nested field paths of a variant, whatever the types of its values.
-
-    Spark describes a variant with its fields in order of name, as in OBJECT<a: ARRAY<OBJECT<b: STRING>>>.
-    Without the names of the simple types this is a rendering of the field paths.
-    """
-    paths = F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT<|ARRAY<)[A-Z]+(?:\([0-9,]+\))?", ":")
-    return F.xxhash64(paths)
+def field_paths(record: Column, mappings: tuple[Mapping, ...] = MAPPINGS) -> Column:
+    """The field paths of a variant record: its own fields, and those of the items of lists that mappings name."""
+    names = lambda path, kind: F.try_variant_get(record, path, kind)
+    own = F.coalesce(F.map_keys(names("$", "map<string,variant>")), F.array().cast("array<string>"))
+    for items in sorted({m.items for m in mappings if m.items}):
+        keys = F.flatten(F.transform(names(f"$.{items}", "array<map<string,variant>>"), F.map_keys))
+        prefix = F.lit(f"{items}[].")
+        inner = F.transform(F.array_distinct(keys), lambda k: F.concat(prefix, k))
+        own = F.when(F.array_contains(own, items) & inner.isNotNull(), F.concat(own, inner)).otherwise(own)
+    return own
 
 
-def _described(paths: tuple[str, ...]) -> str:
-    """The rendering that ``fingerprint`` hashes, for sorted paths with at most one list."""
-    if "[]." in paths[0]:
-        name = paths[0].partition("[].")[0]
-        return f"OBJECT<{name}: ARRAY<{_described(tuple(p.partition('[].')[2] for p in paths))}>>"
-    return "OBJECT<" + ", ".join(f"{p}:" for p in paths) + ">"
+def fingerprint(paths: Column) -> Column:
+    """Hash of a set of field paths, whatever their order."""
+    return F.xxhash64(F.array_join(F.array_sort(paths), "\n"))
 
 
 def turns(record: Column, mappings: tuple[Mapping, ...] = MAPPINGS) -> Column:
     """The turns of a variant record as an array of (role, text); null if no mapping knows its layout.
 
-    Null roles and texts are empty. Other names of the usual roles are translated in lists of turns.
+    A mapping fits if the record's paths, without those that the mapping does not name, have the
+    mapping's fingerprint; further fields don't matter. Null roles and texts are empty. Other names of
+    the usual roles are translated in lists of turns.
     """
-    def known(layout):
+    def known(paths):
         out = F.lit(None).cast("array<struct<role:string,text:string>>")
-        for m in mappings:
-            out = F.when(layout == F.xxhash64(F.lit(_described(m.paths))), _mapped(record, m)).otherwise(out)
+        for m in reversed(mappings):
+            named = F.array(*map(F.lit, m.paths))
+            out = F.when(fingerprint(F.array_intersect(paths, named)) == fingerprint(named), _mapped(record, m)).otherwise(out)
         return out
 
-    return let(fingerprint(record), known)
+    return let(field_paths(record, mappings), known)
+
+
+def unknown_layouts(records: DataFrame, record: Column, mappings: tuple[Mapping, ...] = MAPPINGS) -> DataFrame:
+    """The layouts that no mapping knows: ``fingerprint``, ``paths`` and the number ``n`` of their records."""
+    rows = records.select(F.array_sort(field_paths(record, mappings)).alias("paths"), turns(record, mappings).alias("turns"))
+    return (rows.where("turns IS NULL").groupBy("paths").agg(F.count("*").alias("n"))
+            .select(fingerprint(F.col("paths")).alias("fingerprint"), "paths", "n"))
 
 
 def _mapped(record: Column, m: Mapping) -> Column:
     def get(value, path):
-        return F.coalesce(F.try_variant_get(value, "$." + path, "string"), F.lit(""))
+        # A text may come in parts, each a string or an object with a text; other parts are left out.
+        said = lambda p: F.coalesce(F.try_variant_get(p, "$.text", "string"),
+                                    F.when(F.schema_of_variant(p) == "STRING", F.try_variant_get(p, "$", "string")))
+        parts = F.transform(F.try_variant_get(value, "$." + path, "array<variant>"), said)
+        return F.coalesce(F.array_join(parts, "\n"), F.try_variant_get(value, "$." + path, "string"), F.lit(""))
 
     if m.items:
         names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
@@ -94,8 +105,9 @@ def _mapped(record: Column, m: Mapping) -> Column:
         items = F.try_variant_get(record, "$." + m.items, "array<variant>")
         return F.transform(items, lambda v: F.struct(role(v).alias("role"), get(v, m.text).alias("text")))
     text = lambda fields: F.array_join(F.filter(F.array(*(get(record, f) for f in fields)), lambda x: x != ""), "\n\n")
-    return F.array(*(F.struct((F.lit(role) if role else get(record, m.role)).alias("role"), text(fields).alias("text"))
-                     for role, fields in m.fixed))
+    fixed = F.array(*(F.struct((F.lit(role) if role else get(record, m.role)).alias("role"), text(fields).alias("text"))
+                      for role, fields in m.fixed))
+    return F.filter(fixed, lambda t: (t["role"] != "system") | (t["text"] != "")) if len(m.fixed) > 1 else fixed
 
 
 def escape(text: Column) -> Column:
@@ -128,17 +140,20 @@ def read_turns(formatted: Column) -> Column:
 
 
 def format_conversations(rows: DataFrame, record: Column, key: str = "conv_id", order: str = "turn") -> DataFrame:
-    """``key``, ``segments`` and ``formatted`` of each conversation.
+    """``key``, ``segments``, ``formatted`` and ``unknown`` of each conversation.
 
     ``record`` is a variant in any of the declared layouts. The records of a key follow each other by
-    ``order``, ties by role and text; repeated rows stay. Records in an unknown layout are left out.
-    A conversation is one text and so has to fit in a task.
+    ``order``, ties by role and text; repeated rows stay. ``unknown`` counts the records that have no turns
+    because no mapping knows their layout; see ``unknown_layouts``. A conversation is one text and so has to
+    fit in a task.
     """
     flat = rows.select(F.col(key).alias("key"), F.col(order).alias("order"), turns(record).alias("turns"))
-    flat = flat.select("key", "order", F.posexplode("turns").alias("nth", "t"))
-    whole = flat.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("order", "nth", "t"))).alias("all"))
-    marked = whole.select(F.col("key").alias(key), format_turns(F.col("all.t")).alias("segments"))
-    return marked.withColumn("formatted", F.array_join("segments.text", ""))
+    unknown = F.col("turns").isNull()
+    flat = flat.select("key", "order", unknown.alias("unknown"), F.posexplode_outer("turns").alias("nth", "t"))
+    turn = F.when(F.col("t").isNotNull(), F.struct("order", "nth", "t"))
+    whole = flat.groupBy("key").agg(F.sort_array(F.collect_list(turn)).alias("all"), F.count_if("unknown").alias("unknown"))
+    marked = whole.select(F.col("key").alias(key), format_turns(F.col("all.t")).alias("segments"), "unknown")
+    return marked.select(key, "segments", F.array_join("segments.text", "").alias("formatted"), "unknown")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
