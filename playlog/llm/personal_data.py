@@ -4,9 +4,10 @@ Strict patterns with checks (parts up to 255, Luhn digit, number of digits) find
 spans. Further generators propose whatever looks remotely alike, such as phone numbers without a
 country code or addresses written with "(at)". A run of numbers is proposed whole and in all its
 parts, as a card, an IP address and a phone number; a check that fails refuses only that kind of
-that part. Boosted trees rate the proposals by their format
-and by the words before them. They learn from the proposals of all documents whose nature the
-checks settle, and from made-up examples of other formats. A proposal is added if its score lies
+that part. A check that holds does not prove a part, since one number in ten has a right Luhn digit
+by chance. Boosted trees rate the proposals by their format and by the words before them. They learn
+from the proposals of all documents whose nature the checks settle, and from made-up examples of
+other formats and of plain numbers. A proposal is added if its score lies
 above its kind's limit. The limits are set for high precision on examples that the checks do not
 settle, each scored by trees that never saw it, so that they do not move with the number of documents.
 
@@ -16,6 +17,7 @@ Everything is built-in SQL functions, and a document's spans come from its own r
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ WIDE_EMAIL = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\
 NUMBER = r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
 CUES = {0: "mail|contact|write|schreib|escrib|écri", 1: r"\bip\b|host|server|addr", 2: "card|visa|credit|karte|carte|tarjeta",
         3: "phone|call|tel|fax|mobil|dial|ruf|llam|appel"}
-COUNTER_CUES = r"order|invoice|isbn|version|date|serial|ticket|article|number|\bno\.|\bid\b|\$|€|#"
+COUNTER_CUES = r"\bpart\b|model|code|order|invoice|isbn|version|date|serial|ticket|article|number(?! is)|\bno\.|\bid\b|\$|€|#"
 OPEN, CLOSE = "\u0001", "\u0002"
 PRECISION = 0.95
 FOLDS = 5
@@ -56,6 +58,7 @@ EXAMPLES = [
     "mobile {1.415.555.0132}", "call {614.555.8001}", "phone {0049 30 12345678}", "tel {0033 1 23 45 67 89}", "call {0044 20 7946 0958}",
     "dial {0049 89 1234567}", "fax {0044 20 7946 0111}", "phone {0049 40 87654321}", "call {1-614-555-8001}", "tel {1-212-555-0190}",
     "write to {jo (at) example.com}", "mail {jo [at] example [dot] com}", "contact {jo@ example.com}", "{jo.do (at) example (dot) org}",
+    "dinner @ eight. come along", "party @ home. bring cake", "pens @ 0.75 each", "cups @ 3.20 a pair", "tea @ four. be there",
     "apples @ 1.99 each", "lunch @ noon. bring food", "pears @ 2.50 a kilo",
     "on 2016-07-08 10", "from 2016-07-08 to", "date 08.07.2016 10.30", "since 1999 2000 2001", "order 20160708",
     "isbn 978-3-16-148410-0", "version 10.4.2016.1.2", "article 1234567", "ticket 12345678901", "sum 1000000",
@@ -68,6 +71,21 @@ EXAMPLES = [
     "to {sam (at) example.com}", "{pat[at]example.org}", "e-mail {joe @ example.com}", "from {amy (at) example.net}",
 ]
 
+# More of them, made by rule. Cards and phone numbers may stand in a row. The numbers of lists and tables are
+# neither, though many of their parts have a right Luhn digit.
+_CARDS = ("4111 1111 1111 1111", "5500 0000 0000 0004", "4012 8888 8888 1881", "4242 4242 4242 4242", "5105 1051 0510 5100")
+EXAMPLES += [f"{cue} {{{a}}} {{{b}}}" for cue in ("cards", "visa", "credit cards:") for a in _CARDS for b in _CARDS if a != b]
+_PHONES = ("614-555-8009", "212-555-0147", "303-555-0198")
+EXAMPLES += [f"{cue} {{{a}}} today" for cue in ("call", "my number is", "the number is", "phone", "ring me on") for a in _PHONES]
+EXAMPLES += [f"{cue} {{{a}}} {{{b}}}" for cue in ("call", "tel", "phones") for a in _PHONES for b in _PHONES if a != b]
+EXAMPLES += [f"{cue} " + " ".join(str(first + step * i) for i in range(12)) for cue in ("in", "years", "the values")
+             for first, step in ((1950, 1), (1988, 3), (2001, 2), (1234, 111), (4000, 37), (5021, 13), (3999, 71))]
+EXAMPLES += [f"{cue} " + " ".join(str(1000 + seed * 7919 * i * i % 8999) for i in range(1, 13))
+             for cue in ("", "rows", "measured") for seed in range(1, 12)]
+EXAMPLES += ["my number is {614-555-8001}", "her number is {212-555-0139}", "ring me: {303-555-0177}", "reach me at {415-555-0120}",
+             "part 1234-5678-9012", "model 4455-6677-88", "code 123-456-7890", "part 614-555-8001", "parts 1200-3400-5600 here",
+             "host {10.0.0.1}", "version 1.2.3.4", "server at {192.168.0.12}", "version 10.4.20.1", "ip {172.16.5.1}", "release 2.10.4.1"]
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as an array of (start, stop, value, before), in code points;
@@ -158,11 +176,13 @@ def proposals(text: Column) -> Column:
         for k, words in CUES.items():
             cue = F.when(kind == k, F.rlike(before, F.lit(words))).otherwise(cue)
         yearly = F.rlike(value, F.lit(r"(?:^|[^0-9])(?:19|20)[0-9]{2}(?:[^0-9]|$)"))
-        known = {None: lambda: F.when(F.rlike(value, F.lit("^" + EMAIL + "$")), True), 1: lambda: F.rlike(value, F.lit(BYTE_PARTS)),
-                 2: lambda: F.rlike(value, F.lit(CARD_LAYOUT)) & F.call_function("luhn_check", digits),
+        known = {None: lambda: F.when(F.rlike(value, F.lit("^" + EMAIL + "$")), True), 1: lambda: F.when(~F.rlike(value, F.lit(BYTE_PARTS)), False),
+                 2: lambda: F.when(~(F.rlike(value, F.lit(CARD_LAYOUT)) & F.call_function("luhn_check", digits)), False)
+                 .when(whole, True),
                  3: lambda: F.when(plus & whole & n.between(9, 15), True)}[number]()
         marks = F.array_distinct(F.filter(F.split(value, "[0-9()+]+"), lambda x: x != ""))
-        side = lambda name: F.lit(0) if mail else m[name]
+        # An address has no neighbours that count; its one oddity is a blank after a dot.
+        side = lambda name: F.contains(value, F.lit(". ")).cast("int") if mail else m[name]
         as_int = lambda c: c.cast("int")
         return F.struct(m["start"], m["stop"], kind.alias("kind"), F.least(n, F.lit(20)).alias("digits"),
                         F.least(groups, F.lit(7)).alias("groups"), mark.alias("mark"),
@@ -191,22 +211,31 @@ class SpanModel:
     """Boosted trees over proposals and the score from which on each kind is accepted.
 
     ``settled`` counts the documents' proposals (features, examples, positives); only their proportions
-    matter. ``examples`` are (features, fold, truth, whether the checks leave it open).
+    matter. ``examples`` are (features, fold, truth, whether the checks leave it open, weight).
     """
 
-    def __init__(self, settled: boosting.Counts, examples: list[tuple[tuple[int, ...], int, bool, bool]],
+    def __init__(self, settled: boosting.Counts, examples: list[tuple[tuple[int, ...], int, bool, bool, float]],
                  precision: float = PRECISION):
         share = DOCUMENTS_WEIGHT / max(1.0, sum(n for _, n, _ in settled))
         known = sorted((x, n * share, pos * share) for x, n, pos in settled)
-        fit = lambda left_out: boosting.fit(known + [(x, EXAMPLE_WEIGHT, EXAMPLE_WEIGHT * truth)
-                                                     for x, fold, truth, _ in examples if fold != left_out])
+
+        def fit(left_out):
+            made = defaultdict(lambda: [0.0, 0.0])
+            for x, fold, truth, _, w in examples:
+                if fold != left_out:
+                    made[x][0] += EXAMPLE_WEIGHT * w
+                    made[x][1] += EXAMPLE_WEIGHT * w * truth
+            return boosting.fit(known + [(x, n, pos) for x, (n, pos) in sorted(made.items())])
+
         self.trees = fit(None)
         scored = []
         for k in range(FOLDS):
             trees = fit(k)
-            scored += [(x[0], boosting.log_odds(trees, x), 1.0, float(truth)) for x, fold, truth, is_open in examples
+            scored += [(x[0], boosting.log_odds(trees, x), w, w * truth) for x, fold, truth, is_open, w in examples
                        if fold == k and is_open]
-        self.limits = [boosting.precise_limit([s[1:] for s in scored if s[0] == k], precision, least=3) for k in range(len(KINDS))]
+        # A proposal must be more likely right than wrong, however precise the lower ones seem as a whole.
+        self.limits = [max(0.0, boosting.precise_limit([s[1:] for s in scored if s[0] == k], precision, least=3))
+                       for k in range(len(KINDS))]
 
     def rating(self, proposal: Column) -> Column:
         """The score of an accepted proposal, above all others if the checks confirm it; null if it is refused."""
@@ -230,8 +259,11 @@ def fit_span_model(docs: DataFrame, text: str = "text", precision: float = PRECI
     settled = docs.select(F.explode(proposals(F.col(text))).alias("p")).where("p.known IS NOT NULL")
     counts = settled.groupBy(*features).agg(F.count("*").alias("n"), F.count_if("p.known").alias("pos"))
     x = lambda r: tuple(r[:len(FEATURES)])
+    examples = examples.sort("i").collect()
+    # A line with many proposals, such as a list of numbers, weighs as much as one with four.
+    weight = {i: min(1.0, 4 / n) for i, n in Counter(r["i"] for r in examples).items()}
     return SpanModel([(x(r), float(r["n"]), float(r["pos"])) for r in counts.collect()],
-                     [(x(r), r["i"] % FOLDS, r["truth"], r["open"]) for r in examples.sort("i").collect()], precision)
+                     [(x(r), r["i"] % FOLDS, r["truth"], r["open"], weight[r["i"]]) for r in examples], precision)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:

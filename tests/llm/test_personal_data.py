@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -83,6 +84,20 @@ def test_numbers_in_a_row_are_told_apart(spark, model):
                    6: [(0, "jim (at) example.org")]}
 
 
+def test_plain_numbers_stay(spark, model):
+    """Lists and tables, in which only a run that is a card as a whole may be taken for one."""
+    rng = random.Random(4)
+    rows = [" ".join(map(str, range(first, first + 12))) for first in range(1900, 2000, 10)]
+    rows += ["  ".join(str(rng.randrange(1000, 10000)) for _ in range(rng.randrange(6, 15))) for _ in range(100)]
+    rows += [" ".join(str(rng.randrange(1000, 10000)) for _ in range(rng.randrange(6, 15))) for _ in range(100)]
+    rows += [f"part {rng.randrange(1000, 10000)}-{rng.randrange(1000, 10000)}-{rng.randrange(1000, 10000)}" for _ in range(20)]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = [r.text for r in personal_data.find_personal_data(frame, model).where("size(spans) > size(certain_spans)").collect()]
+    assert not found
+    told = spark.createDataFrame([(1, "My number is 614-555-8001")], "doc_id long, text string")
+    assert personal_data.find_personal_data(told, model).first().spans == [(3, 13, 25)]
+
+
 def test_trees_learn_an_interaction():
     counts = [((a, b), 100.0, 95.0 if a != b else 5.0) for a in (0, 1) for b in (0, 1)]
     counts[0] = ((0, 0), 110.0, 5.0)
