@@ -15,7 +15,7 @@ from playlog.functions.fields import WHOLE_NUMBER
 from playlog.functions.time import epoch_micros, epoch_seconds, local_time, parse_log_time, raw_day
 from playlog.operators.reconcile import diff_tables
 from playlog.operators.temporal import asof_join, band_join
-from playlog.plans.common import LogStore, anchor_value, on_day
+from playlog.plans.common import LogStore, anchor_value, day_store, on_day
 from playlog.plans.normalize import player_setups, vod_setups
 from playlog.plans.ondemand import players_of, reservation_chain, tuning_spans, utc_sec
 from playlog.settings import DEFAULT, Settings
@@ -182,14 +182,17 @@ def grant_request_reconciliation_job(spark: SparkSession, root: str) -> DataFram
     return grant_request_reconciliation(s["resource_grant"], s["usrm_rx"])
 
 
-def reservation_trace_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    s = LogStore(spark, root)
+def reservation_trace_job(spark: SparkSession, root: str, anchor: str | None = None,
+                          look_ahead_days: int | None = None) -> DataFrame:
+    s = day_store(spark, root, anchor, look_ahead_days)
     return reservation_trace(s["resource_grant"], s["usrm_rx"], s["usrm_tx"], s["player_setup"], s["catchup_start"],
                              anchor_value(anchor, s["resource_grant"]))
 
 
-def vod_setup_trace_job(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
-    s = LogStore(spark, root)
+def vod_setup_trace_job(spark: SparkSession, root: str, anchor: str | None = None,
+                        look_ahead_days: int | None = None) -> DataFrame:
+    """The trace; with a look-ahead, sessions that end later than that have no end."""
+    s = day_store(spark, root, anchor, look_ahead_days)
     logs = {t: s[t] for t in ("player_setup", "vod_setup", "resource_grant", "usrm_rx", "usrm_tx",
                               "session_assign", "tuning", "vod_start", "session_end")}
     return vod_setup_trace(logs, anchor_value(anchor, s["player_setup"]), settings=DEFAULT)

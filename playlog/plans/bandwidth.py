@@ -17,7 +17,7 @@ from playlog.functions.nulls import fill_dashboard_nulls
 from playlog.functions.time import epoch_micros, epoch_seconds, floor_seconds, local_time
 from playlog.operators.outages import outage_intervals, outage_seconds
 from playlog.operators.temporal import asof_join, interval_join
-from playlog.plans.common import LogStore
+from playlog.plans.common import LogStore, day_store, publishable
 from playlog.settings import DEFAULT, Settings
 
 REFUSAL_STATUS = "453 Not Enough Bandwidth"
@@ -67,15 +67,17 @@ def requests_during_outages(rx: DataFrame, outages: DataFrame, settings: Setting
         .select("date", "mode", "ondemand_session_id", "rfgw_id", "date_down", "date_up")
 
 
-def bandwidth_error_report(rx: DataFrame, tx: DataFrame, snmp: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def bandwidth_error_report(rx: DataFrame, tx: DataFrame, snmp: DataFrame | None, settings: Settings = DEFAULT,
+                           outages: DataFrame | None = None) -> DataFrame:
     """Label every unicast refusal as congestion or as a gateway outage.
 
     A refusal gets one row per outage that covered any refusal of its session
     (so a session's n refusals with m such matches give n x m rows), or one row
-    with no outage.  Null text becomes 'null' for the search index.
+    with no outage.  Null text becomes 'null' for the search index.  ``outages`` takes the place of
+    the intervals paired from ``snmp``.
     """
     refusals = bandwidth_refusals(rx, tx, "unicast")
-    hits = refusals_in_outage(refusals, outage_intervals(snmp), settings) \
+    hits = refusals_in_outage(refusals, outage_intervals(snmp) if outages is None else outages, settings) \
         .select(F.col("ondemand_session_id").alias("hit_session"), "date_down", "date_up")
     joined = refusals.join(hits, refusals["ondemand_session_id"] == hits["hit_session"], "left")
     report = joined.select(
@@ -131,9 +133,18 @@ def requests_during_outages_job(spark: SparkSession, root: str) -> DataFrame:
     return requests_during_outages(s["usrm_rx"], outage_intervals(s["gateway_snmp"]))
 
 
-def bandwidth_error_report_job(spark: SparkSession, root: str) -> DataFrame:
-    s = LogStore(spark, root)
-    return bandwidth_error_report(s["usrm_rx"], s["usrm_tx"], s["gateway_snmp"])
+@publishable("bandwidth_error_report")
+def bandwidth_error_report_job(spark: SparkSession, root: str, anchor: str | None = None,
+                               outages: DataFrame | None = None) -> DataFrame:
+    """The report of all days, or of the refusals on ``anchor`` from the requests and replies of the days around it.
+
+    An outage may have begun long before its refusals. Pass the stored ``incremental.OutageTable(...).table()``,
+    which holds them all, open ones too; otherwise all traps are read and paired again.
+    """
+    s = day_store(spark, root, anchor, 1)
+    traps = LogStore(spark, root)["gateway_snmp"] if outages is None else None
+    report = bandwidth_error_report(s["usrm_rx"], s["usrm_tx"], traps, outages=outages)
+    return report if anchor is None else report.where(F.to_date("date") == F.lit(anchor).cast("date"))
 
 
 def reply_request_asof_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.time import wall_day
 from playlog.sources.logs import read_table
+from playlog.sources.sinks import publish_report
 
 
 def first_day(*tables: DataFrame) -> Column:
@@ -67,3 +72,32 @@ class LogStore:
         if table not in self._cache:
             self._cache[table] = read_table(self.spark, self.root, table, self.day_from, self.day_to)
         return self._cache[table]
+
+
+def day_store(spark: SparkSession, root: str, anchor: str | None, look_ahead_days: int | None) -> LogStore:
+    """The log store; with an anchor and a look-ahead, only from the day before the anchor, whose last
+    rows match those just after midnight, to ``look_ahead_days`` after it."""
+    if anchor is None or look_ahead_days is None:
+        return LogStore(spark, root)
+    day = dt.date.fromisoformat(anchor)
+    return LogStore(spark, root, (day - dt.timedelta(days=1)).isoformat(),
+                    (day + dt.timedelta(days=look_ahead_days + 1)).isoformat())
+
+
+def publishable(index: str, csv: bool = False) -> Callable:
+    """Give a report job the option ``publish_to``: a folder where it publishes the report for its dashboard.
+
+    The report goes to ``index`` under its anchor day, or under ``all`` without one. The job then returns
+    the published rows. A repeated run replaces them.
+    """
+    def wrap(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(job)
+        def run(spark: SparkSession, root: str, *args, publish_to: str | None = None, **options) -> DataFrame:
+            report = job(spark, root, *args, **options)
+            if publish_to is None:
+                return report
+            anchor = args[0] if args else options.get("anchor")
+            folder = publish_report(report, publish_to, index, anchor or "all", csv)
+            return spark.read.schema(report.schema).parquet(f"{folder}/rows")
+        return run
+    return wrap

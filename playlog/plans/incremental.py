@@ -19,7 +19,9 @@ from playlog.functions.time import local_time, parse_log_time, raw_day
 from playlog.operators.outages import ALARM, outage_intervals
 from playlog.plans.bandwidth import bandwidth_error_report
 from playlog.plans.common import LogStore
+from playlog.plans.ondemand import first_setups
 from playlog.session import fresh_folder
+from playlog.sources.versions import Versions
 
 BACKFILL_COLUMNS = ["day", "date", "rfgw_id", "ondemand_session_id", "date_down", "date_up", "bw_real_error"]
 
@@ -72,6 +74,26 @@ def backfill_bandwidth_errors(spark: SparkSession, store_root: str, out_root: st
     return out.select(F.col("day").cast("string").alias("day"), *BACKFILL_COLUMNS[1:])
 
 
+def first_setups_until(spark: SparkSession, store_root: str, out_root: str, day: str) -> DataFrame:
+    """``ondemand.first_setups`` of the setup log up to and including ``day``, kept under ``out_root``.
+
+    A run reads the setups since the last day before it that was kept, which is one day for a daily job, and
+    merges them into that day's table. A day that was kept already is only read. Failures of a day need no
+    later setups; give ``day`` the job's look-ahead if setups may be written late.
+    """
+    kept = Versions(spark, out_root)
+    current = kept.current()
+    if day not in current:
+        before = max((d for d in current if d < day), default=None)
+        after = lambda d: (dt.date.fromisoformat(d) + dt.timedelta(days=1)).isoformat()
+        new = first_setups(LogStore(spark, store_root, after(before) if before else "1970-01-01", after(day))["vod_setup"])
+        if before:
+            new = new.union(spark.read.schema(new.schema).parquet(current[before])).groupBy("s_content_name", "s_carteId").agg(
+                F.min("s_first").alias("s_first"))
+        current = {day: kept.put(day, lambda folder: new.write.parquet(folder))}
+    return spark.read.parquet(current[day])
+
+
 def log_days(df: DataFrame) -> list[str]:
     """The calendar days on which a log has rows with a readable time."""
     day = F.to_date(parse_log_time("date")).alias("day")

@@ -12,7 +12,6 @@ Every report row has the 19 session-fact columns of ``SESSION_FACT``.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +24,10 @@ from playlog.functions.time import (epoch_micros, epoch_seconds, floor_seconds,
                                     wall_day)
 from playlog.operators.spread import hot_values, spread_join
 from playlog.operators.temporal import asof_join, band_join
-from playlog.plans.common import EachDay, LogStore, anchor_value, on_day
+from playlog.plans.common import EachDay, LogStore, anchor_value, day_store, on_day, publishable
 from playlog.plans.normalize import catchup_lookups, catchup_starts, player_setups, tuning_responses, vod_setups
 from playlog.settings import DEFAULT, Settings
+from playlog.sources.sinks import publish_report
 
 OK_STATUS = "200 OK"
 
@@ -490,19 +490,9 @@ ONDEMAND_LOGS = ("usrm_rx", "usrm_tx", "resource_grant", "vod_setup", "player_se
                   "tuning", "vod_start", "session_end", "catchup_http", "catchup_start")
 
 
-def _day_store(spark: SparkSession, root: str, anchor: str | None, look_ahead_days: int | None) -> LogStore:
-    """The log store; with an anchor and a look-ahead, only from the day before the anchor, whose last
-    rows match those just after midnight, to ``look_ahead_days`` after it."""
-    if anchor is None or look_ahead_days is None:
-        return LogStore(spark, root)
-    day = dt.date.fromisoformat(anchor)
-    return LogStore(spark, root, (day - dt.timedelta(days=1)).isoformat(),
-                    (day + dt.timedelta(days=look_ahead_days + 1)).isoformat())
-
-
 def _logs(spark: SparkSession, root: str, anchor: str | None = None, look_ahead_days: int | None = None,
           first_setup: DataFrame | None = None) -> dict[str, DataFrame]:
-    s = _day_store(spark, root, anchor, look_ahead_days)
+    s = day_store(spark, root, anchor, look_ahead_days)
     logs = {t: s[t] for t in ONDEMAND_LOGS}
     logs["first_setup"] = first_setups(LogStore(spark, root)["vod_setup"]) if first_setup is None else first_setup
     return logs
@@ -510,7 +500,7 @@ def _logs(spark: SparkSession, root: str, anchor: str | None = None, look_ahead_
 
 def granted_reservations_job(spark: SparkSession, root: str, anchor: str | None = None,
                              look_ahead_days: int | None = None) -> DataFrame:
-    s = _day_store(spark, root, anchor, look_ahead_days)
+    s = day_store(spark, root, anchor, look_ahead_days)
     return granted_reservations(s["resource_grant"], s["usrm_rx"], s["usrm_tx"],
                                 anchor_value(anchor, s["resource_grant"]))
 
@@ -535,13 +525,13 @@ def session_join_fanout_job(spark: SparkSession, root: str) -> DataFrame:
 
 def player_setup_match_job(spark: SparkSession, root: str, anchor: str | None = None,
                            look_ahead_days: int | None = None) -> DataFrame:
-    s = _day_store(spark, root, anchor, look_ahead_days)
+    s = day_store(spark, root, anchor, look_ahead_days)
     return player_setup_match(s["player_setup"], s["vod_setup"], anchor_value(anchor, s["player_setup"]))
 
 
 def player_reservation_match_job(spark: SparkSession, root: str, anchor: str | None = None,
                                  look_ahead_days: int | None = None) -> DataFrame:
-    s = _day_store(spark, root, anchor, look_ahead_days)
+    s = day_store(spark, root, anchor, look_ahead_days)
     d = anchor_value(anchor, s["player_setup"])
     res = granted_reservations(s["resource_grant"], s["usrm_rx"], s["usrm_tx"], d)
     return player_reservation_match(s["player_setup"], res, d)
@@ -561,32 +551,34 @@ def catchup_sessions_job(spark: SparkSession, root: str, anchor: str | None = No
 
 def catchup_lookup_errors_job(spark: SparkSession, root: str, anchor: str | None = None,
                               look_ahead_days: int | None = None) -> DataFrame:
-    h = _day_store(spark, root, anchor, look_ahead_days)["catchup_http"]
+    h = day_store(spark, root, anchor, look_ahead_days)["catchup_http"]
     return catchup_lookup_errors(h, anchor_value(anchor, h))
 
 
 def catchup_post_errors_job(spark: SparkSession, root: str, anchor: str | None = None,
                             look_ahead_days: int | None = None) -> DataFrame:
-    h = _day_store(spark, root, anchor, look_ahead_days)["catchup_http"]
+    h = day_store(spark, root, anchor, look_ahead_days)["catchup_http"]
     return catchup_post_errors(h, anchor_value(anchor, h))
 
 
-def tuning_errors_job(spark: SparkSession, root: str, anchor: str | None = None,
-                      look_ahead_days: int | None = None) -> DataFrame:
-    s = _day_store(spark, root, anchor, look_ahead_days)
-    return tuning_errors(s["tuning"], first_setups(LogStore(spark, root)["vod_setup"]), anchor_value(anchor, s["tuning"]))
+def tuning_errors_job(spark: SparkSession, root: str, anchor: str | None = None, look_ahead_days: int | None = None,
+                      first_setup: DataFrame | None = None) -> DataFrame:
+    """Tuning failures. Pass ``incremental.first_setups_until`` to read one day of setups instead of all."""
+    logs = _logs(spark, root, anchor, look_ahead_days, first_setup)
+    return tuning_errors(logs["tuning"], logs["first_setup"], anchor_value(anchor, logs["tuning"]))
 
 
 def _report_anchor(logs: dict[str, DataFrame], anchor: str | None) -> Column:
     return anchor_value(anchor, logs["resource_grant"], logs["player_setup"], logs["tuning"], logs["catchup_http"])
 
 
-def session_error_facts_job(spark: SparkSession, root: str, anchor: str | None = None,
-                            look_ahead_days: int | None = None) -> DataFrame:
-    logs = _logs(spark, root, anchor, look_ahead_days)
+def session_error_facts_job(spark: SparkSession, root: str, anchor: str | None = None, look_ahead_days: int | None = None,
+                            first_setup: DataFrame | None = None) -> DataFrame:
+    logs = _logs(spark, root, anchor, look_ahead_days, first_setup)
     return session_error_facts(logs, anchor_value(anchor, logs["tuning"], logs["catchup_http"]))
 
 
+@publishable("ondemand_daily_report")
 def ondemand_daily_report_job(spark: SparkSession, root: str, anchor: str | None = None,
                               look_ahead_days: int | None = None, first_setup: DataFrame | None = None) -> DataFrame:
     """The daily report. With an anchor and a look-ahead, only the days around the anchor are read, besides
@@ -600,21 +592,34 @@ def ondemand_report_all_days_job(spark: SparkSession, root: str) -> DataFrame:
     return ondemand_daily_report(_logs(spark, root), EachDay())
 
 
-def provider_bandwidth_report_job(spark: SparkSession, root: str, anchor: str | None = None,
-                                  look_ahead_days: int | None = None) -> DataFrame:
-    return provider_bandwidth_report(ondemand_daily_report_job(spark, root, anchor, look_ahead_days))
+@publishable("provider_bandwidth_report", csv=True)
+def provider_bandwidth_report_job(spark: SparkSession, root: str, anchor: str | None = None, look_ahead_days: int | None = None,
+                                  first_setup: DataFrame | None = None) -> DataFrame:
+    return provider_bandwidth_report(ondemand_daily_report_job(spark, root, anchor, look_ahead_days, first_setup))
+
+
+def publish_daily_reports(spark: SparkSession, root: str, publish_to: str, anchor: str, look_ahead_days: int | None = None,
+                          first_setup: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Publish the anchor day's report and its provider extract, which has an index of its own and CSV files.
+    The report is computed once; both published tables are returned."""
+    report = ondemand_daily_report_job(spark, root, anchor, look_ahead_days, first_setup, publish_to=publish_to)
+    folder = publish_report(provider_bandwidth_report(report), publish_to, "provider_bandwidth_report", anchor, csv=True)
+    return report, spark.read.parquet(f"{folder}/rows")
 
 
+@publishable("catchup_report", csv=True)
 def catchup_report_job(spark: SparkSession, root: str) -> DataFrame:
     return catchup_report(_logs(spark, root))
 
 
+@publishable("vod_report")
 def vod_report_job(spark: SparkSession, root: str) -> DataFrame:
     return vod_report(_logs(spark, root))
 
 
+@publishable("vod_probe_report")
 def vod_probe_report_job(spark: SparkSession, root: str, anchor: str | None = None,
                          look_ahead_days: int | None = None) -> DataFrame:
-    s = _day_store(spark, root, anchor, look_ahead_days)
+    s = day_store(spark, root, anchor, look_ahead_days)
     # Sequence numbers match assignments of any day.
     return vod_probe_report(s["player_setup"], LogStore(spark, root)["session_assign"], anchor_value(anchor, s["player_setup"]))

@@ -123,16 +123,28 @@ def test_csv_to_parquet_reads_sidecar_schema(spark):
     assert sorted(out.collect(), key=str) == sorted([("a", 1), ("b", None)], key=str)
 
 
-def test_published_report_reads_back_and_is_not_overwritten(spark):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    report = ondemand.provider_bandwidth_report_job(spark, data_root("sf0.01"), "2026-03-28", look_ahead_days=1)
-    folder = sinks.publish_report(report, out, "provider", "2026-03-28", csv=True)
+def _published(spark, folder, report):
+    """Checks that all parts of a published report are whole."""
     lines = [json.loads(r.value) for r in spark.read.text(f"{folder}/documents").collect()]
     documents = [x for x in lines if "index" not in x]
     assert len(documents) == len(lines) / 2 == report.count() > 0
     types = json.loads(spark.read.text(f"{folder}/mapping").first().value)["mappings"]["properties"]
     assert types["date"] == {"type": "date"} and types["bitrate_rx"] == {"type": "long"}
     assert all(set(d) == set(types) for d in documents)
-    assert rows_of_spark(sinks.read_report_csv(spark, f"{folder}/data", report.schema)) == rows_of_spark(report)
-    with pytest.raises(Exception, match="(?i)exists"):
-        sinks.publish_report(report, out, "provider", "2026-03-28")
+    assert rows_of_spark(spark.read.parquet(f"{folder}/rows")) == rows_of_spark(report)
+
+
+def test_daily_reports_publish_again_after_a_stop(spark, monkeypatch):
+    out, day = tempfile.mkdtemp(prefix="run-", dir="/tmp"), "2026-03-28"
+    publish = lambda: ondemand.publish_daily_reports(spark, data_root("sf0.01"), out, day, look_ahead_days=1)
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "index_mapping", lambda schema: 1 / 0)       # after the documents are written
+        with pytest.raises(ZeroDivisionError):
+            publish()
+    assert sinks.published_report(spark, out, "ondemand_daily_report", day) is None
+    for _ in range(2):                                                      # the second run replaces the first
+        report, provider = publish()
+        _published(spark, sinks.published_report(spark, out, "ondemand_daily_report", day), report)
+        folder = sinks.published_report(spark, out, "provider_bandwidth_report", day)
+        _published(spark, folder, provider)
+        assert rows_of_spark(sinks.read_report_csv(spark, f"{folder}/data", provider.schema)) == rows_of_spark(provider)
