@@ -100,26 +100,26 @@ def tuning_card(message: Column | str, url: Column | str, client_id: Column | st
             .otherwise(F.coalesce(chosen, F.lit(""))))
 
 
-def _sdv_part(client_id: Column | str, start: int | None, length: int) -> Column:
-    """Part of the digits of a ``<card>.<nit><3-digit group><2 digits>`` id, counted from their end."""
+# <card>.<network id><3-digit service group><2 digits>, as switched-channel tunes pack it.
+SDV_CLIENT = r"(.+?)\.([0-9]+)([0-9]{3})([0-9]{2})"
+
+
+def _sdv_part(client_id: Column | str, part: int) -> Column:
     c = _c(client_id)
-    digits = F.regexp_extract(after(c, "."), "^[0-9]+", 0)
-    first = F.lit(1) if start is None else F.length(digits) - start + 1
-    size = F.length(digits) - length if start is None else F.lit(length)
-    return F.when(F.length(digits) > 5, F.substring(digits, first, size)).otherwise(c)
+    return F.when(c.rlike(SDV_CLIENT), F.regexp_extract(c, SDV_CLIENT, part)).otherwise(c)
 
 
 def sdv_card(client_id: Column | str) -> Column:
-    c = _c(client_id)
-    return F.when(F.length(F.regexp_extract(after(c, "."), "^[0-9]+", 0)) > 5, before(c, ".")).otherwise(c)
+    """The card of a packed client id, or all of an id in another form."""
+    return _sdv_part(client_id, 1)
 
 
 def sdv_nit(client_id: Column | str) -> Column:
-    return _sdv_part(client_id, None, 5)
+    return _sdv_part(client_id, 2)
 
 
 def sdv_service_group(client_id: Column | str) -> Column:
-    return _sdv_part(client_id, 5, 3)
+    return _sdv_part(client_id, 3)
 
 
 def gateway_id(service_group: Column | str) -> Column:

@@ -379,7 +379,7 @@ def first_setups(vod_setup: DataFrame) -> DataFrame:
         .agg(F.min(utc_sec("date")).alias("s_first"))
 
 
-def _typed_tuning_errors(tuning: DataFrame, first_setup: DataFrame, anchor: Column | None) -> DataFrame:
+def typed_tuning_errors(tuning: DataFrame, first_setup: DataFrame, anchor: Column | None) -> DataFrame:
     """Distinct tuning failures typed catch-up (controlSession in the name) or VoD (an earlier setup)."""
     t = tuning_responses(tuning)
     t = t if anchor is None else on_day(t, anchor)
@@ -398,7 +398,7 @@ def _typed_tuning_errors(tuning: DataFrame, first_setup: DataFrame, anchor: Colu
 def tuning_errors(tuning: DataFrame, first_setup: DataFrame, anchor: Column,
                   settings: Settings = DEFAULT) -> DataFrame:
     """Tuning failures of the anchor day as session facts, given the ``first_setups`` of all time."""
-    e = _typed_tuning_errors(tuning, first_setup, anchor)
+    e = typed_tuning_errors(tuning, first_setup, anchor)
     return e.select(floor_seconds(local_time("date", "utc", settings)).alias("date"), "content_type",
                     "content_name", F.lit("false").alias("is_pub"), "carteId", "code_http", "x_srm_error_message",
                     *_day(anchor, "date"))
@@ -463,7 +463,7 @@ def vod_report(logs: dict[str, DataFrame], settings: Settings = DEFAULT) -> Data
                   F.col("a_client_id").alias("client_id"), F.col("p_carteId").alias("carteId"),
                   F.col("e_date").alias("date_end"), F.col("a_session_id").alias("sessionId"),
                   F.col("rm_mode").alias("mode_rx"), F.lit(OK_STATUS).alias("code_http"))
-    errors = _typed_tuning_errors(logs["tuning"], first_setups(logs["vod_setup"]), None)
+    errors = typed_tuning_errors(logs["tuning"], first_setups(logs["vod_setup"]), None)
     return pad_text(errors, RAW_FACT).unionByName(pad_text(ok, RAW_FACT))
 
 

@@ -30,6 +30,8 @@ LOG_COLUMNS: dict[str, list[str]] = {
     "sdv_tune": ["date", "vip", "sdv", "client_id", "ott_component"],
     "sdv_end": ["date", "cseq", "session_id", "ott_component"],
     "partner_setup": ["date", "url", "cseq", "content_type", "ott_component"],
+    "partner_log": ["date", "kind", "url", "code_http", "cseq", "session_id", "content_type", "error",
+                    "x_srm_error_message", "ott_component"],
     "partner_response": ["date", "code_http", "cseq", "session_id", "content_type", "error",
                          "x_srm_error_message", "ott_component"],
 }

@@ -9,12 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from playlog.schemas import LOG_COLUMNS
+from playlog.schemas import CONFIG_COLUMNS, LOG_COLUMNS
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in LOG_COLUMNS:
+    for t in [*LOG_COLUMNS, *CONFIG_COLUMNS]:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

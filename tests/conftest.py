@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from playlog.schemas import LOG_COLUMNS
 
-LOG_TABLES = [t for t in LOG_COLUMNS if t not in ("sdv_tune", "sdv_end", "partner_setup", "partner_response")]
+LOG_TABLES = [t for t in LOG_COLUMNS if t not in ("sdv_end", "partner_setup", "partner_response", "partner_log")]
 
 
 def data_root(name: str) -> str:
