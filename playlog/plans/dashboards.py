@@ -20,8 +20,8 @@ from playlog.settings import DEFAULT, Settings
 
 # Rank error allowed for approximate quantiles: 1/accuracy of the rank.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of distinct-card sketches.
-DISTINCT_RSD = 0.004
+# Distinct-card sketches have 2 to this power registers, for a standard error of about 0.4 %.
+SKETCH_BITS = 16
 
 
 def error_category_daily_counts(tuning: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -76,7 +76,7 @@ def distinct_cards_daily(vod_setup: DataFrame, catchup_start: DataFrame, setting
     cards = cards.select(local_day("date", "utc", settings).alias("day"), "carteId").where(
         F.col("day").isNotNull() & F.col("carteId").isNotNull() & (F.col("carteId") != ""))
     return cards.groupBy("day").agg(
-        F.approx_count_distinct("carteId", DISTINCT_RSD).cast("double").alias("cards_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("carteId", SKETCH_BITS)).cast("double").alias("cards_estimate"))
 
 
 def session_duration_quantiles(vod_start: DataFrame, session_end: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
