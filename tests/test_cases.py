@@ -186,3 +186,31 @@ def test_sdv_tied_leaders_and_open_reservation(spark):
     rows = sdv.sdv_report(_sdv_logs(spark, tied), F.lit(D).cast("date")).collect()
     assert len(rows) == 6 and {r.carte_leader for r in rows} == {"B", "E"}
     assert sdv.sdv_report(_sdv_logs(spark, TUNES, teardown=False), F.lit(D).cast("date")).count() == 0
+
+
+def test_vod_trace_has_the_time_of_every_step(spark):
+    """One play with all its steps, and decoys just outside the bands."""
+    from playlog.plans.audits import vod_setup_trace
+    at = lambda clock: f"{D} {clock}"
+    player = {"date": at("10:00:05.000"), "url": "rtsp://h/p?AssetId=NEO1.ts", "client_id": "1000000001.box", "cseq": "7",
+              "ip_rfgw": "10.0.0.1", "port_rfgw": "50"}
+    setup = {"url": "rtsp://localhost:8184/NEO1.ts?definition=SD", "client_id_reverse": "30183.201.1000000001"}
+    grant = {"ondemand_session_id": "s1", "cseq": "3", "ip_rfgw": "10.0.0.1", "port_rfgw": "50"}
+    logs = {
+        "player_setup": [player, player | {"client_id": "1000000002.box", "cseq": "9", "ip_rfgw": "10.0.0.2"}],
+        "vod_setup": [setup | {"date": at(t)} for t in ("09:59:00.000", "10:00:01.000", "10:00:04.000", "10:00:06.000")],
+        "usrm_rx": [{"date": at("12:00:02.000"), "ondemand_session_id": "s1", "cseq": "3", "mode": "unicast", "bitrate": "3"}],
+        "usrm_tx": [grant | {"date": at("12:00:02.500"), "code": "reservation"}],
+        "resource_grant": [grant | {"date": at("10:00:03.000"), "code_http": "200 OK"}],
+        "session_assign": [{"date": at(t), "cseq": "7", "session_id": s} for t, s in (("10:00:06.000", "a1"), ("10:05:06.000", "a2"))],
+        "tuning": [{"date": at(t), "session_id": "a1", "error": "false", "tsid": "1", "svcid": "2", "content_type": "vod"}
+                   for t in ("10:00:08.000", "10:00:07.000", "10:00:09.000")],
+        "vod_start": [{"date": at(t), "session_id": "a1"} for t in ("10:00:11.000", "10:00:10.000")],
+        "session_end": [{"date": at(t), "session_id": "a1"} for t in ("11:00:00.000", "10:30:00.000")],
+    }
+    rows = vod_setup_trace({t: table(spark, t, r) for t, r in logs.items()}, F.lit(D).cast("date")).collect()
+    steps = ["setup_date", "request_date", "grant_date", "assign_date", "tuning_first", "tuning_last", "start_date", "end_date"]
+    got = {r.client_id: [None if r[s] is None else str(r[s])[11:19] for s in steps] for r in rows}
+    assert len(rows) == 2 and got == {
+        "1000000001.box": ["10:00:04", "12:00:02", "10:00:03", "10:00:06", "10:00:07", "10:00:09", "10:00:10", "10:30:00"],
+        "1000000002.box": [None] * 8}
