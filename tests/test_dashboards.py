@@ -2,10 +2,12 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlog.plans import audits, dashboards
 from playlog.plans.normalize_sql import card_of, third_part
 from playlog.plans import audits_sql, dashboards_sql
+from playlog.schemas import schema_of
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -98,7 +100,6 @@ def test_distinct_cards_within_two_percent(spark, root):
 
 
 def test_vod_setup_trace_keeps_every_player(spark, root):
-    from pyspark.sql import functions as F
     from playlog.functions.time import wall_day
     from playlog.sources.logs import read_table
     trace = audits.vod_setup_trace_job(spark, root)
@@ -107,3 +108,12 @@ def test_vod_setup_trace_keeps_every_player(spark, root):
     day_players = players.where(wall_day("date") == F.lit(first))
     assert trace.select("player_date").distinct().count() == day_players.select("date").distinct().count()
     assert trace.count() >= day_players.count()
+
+
+def test_vod_setup_trace_joins_nothing_after_the_sessions_of_a_sequence_number(spark):
+    """Many sessions share a number, so each later join would move all of their pairs."""
+    logs = {t: spark.createDataFrame([], schema_of(t)) for t in (
+        "player_setup", "vod_setup", "resource_grant", "usrm_rx", "usrm_tx", "session_assign", "tuning", "vod_start",
+        "session_end")}
+    plan = audits.vod_setup_trace(logs, F.lit("2026-03-27").cast("date"))._jdf.queryExecution().analyzed().toString()
+    assert "a_cseq" in next(line for line in plan.splitlines() if "Join" in line)
