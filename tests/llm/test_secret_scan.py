@@ -68,6 +68,21 @@ def test_keys_without_a_name_are_not_learned_as_harmless(spark):
     assert found.where("size(spans) = 1").count() >= 0.95 * len(rows)
 
 
+def test_every_finding_trains_or_tests_the_network(spark):
+    """Made-up keys and file names, more than one part holds."""
+    rng = np.random.default_rng(8)
+    keys = ["".join(rng.choice(list("0123456789abcdef"), 32)) for _ in range(5000)]
+    rows = [(i, f"and use {k} there, see report-final-{i}.pdf there") for i, k in enumerate(keys)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    network = secret_scan.train_network(docs, per_part=3000)
+    assert network.examples == 2 * len(rows)
+    said = lambda texts: network.scores([secret_scan.view(t, 8) for t in texts]) >= network.limit
+    assert said([t for _, t in rows]).mean() >= 0.9
+    assert said([f"and see report-final-{i}.pdf there" for i in range(5000)]).mean() <= 0.05
+    again = secret_scan.train_network(docs.repartition(7), per_part=3000)
+    assert again.limit == network.limit and all((a == b).all() for a, b in zip(again.w, network.w))
+
+
 def test_no_documents(spark, trained):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.find_secrets(empty, secret_scan.train_network(empty)).count() == 0
