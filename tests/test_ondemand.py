@@ -67,3 +67,13 @@ def test_all_days_job_covers_every_driving_day(spark):
     for t in ("resource_grant", "player_setup", "tuning", "catchup_http"):
         days |= {r.d for r in s[t].select(wall_day("date").alias("d")).distinct().collect() if r.d}
     assert {r.day for r in got.select("day").distinct().collect()} <= days
+
+
+def test_vod_fields_are_computed_before_players_meet_their_assignments(spark):
+    """Many assignments share a sequence number, so parsing times afterwards would repeat it for each pair."""
+    from pyspark.sql import functions as F
+    from playlog.schemas import schema_of
+    logs = {t: spark.createDataFrame([], schema_of(t)) for t in od.ONDEMAND_LOGS}
+    plan = od.vod_sessions(logs, F.lit("2026-03-27").cast("date"))._jdf.queryExecution().analyzed().toString()
+    pairs = plan[:plan.index("Join")]
+    assert "a_session_id" in pairs and "convert_timezone" not in pairs and "RLIKE" not in pairs
